@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.operators import marts, series, staging
+from fxloom.operators import approx, dashboard, graph, marts, models, quality, series, staging
 from fxloom.sources.tables import load_inputs
 
 
@@ -137,3 +137,165 @@ def pair_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue of pairs with date span, observations, months and lookup coverage."""
     raw, _, meta = load_inputs(spark, root)
     return marts.pair_inventory(staging.deduplicated_rates(raw), meta)
+
+
+def _relations(spark: SparkSession, root: str) -> quality.Relations:
+    raw, _, meta = load_inputs(spark, root)
+    return quality.Relations.build(raw, meta)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the twelve checked columns."""
+    return quality.check_not_null(_relations(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the three checked key columns."""
+    return quality.check_unique(_relations(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the accepted lists of the five checked columns."""
+    return quality.check_accepted_values(_relations(spark, root))
+
+
+def check_rate_positive(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with a rate at or below zero."""
+    return quality.check_rate_positive(series.rate_fact(_raw(spark, root)))
+
+
+def check_mean_within_max(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose 30-row mean exceeds the 30-row maximum at four decimals."""
+    return quality.check_mean_within_max(series.rate_fact(_raw(spark, root)))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 22 checks with failure counts and pass flags."""
+    return quality.quality_report(_relations(spark, root))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The checks that fail; :func:`fxloom.operators.quality.enforce` raises on them."""
+    return quality.failing_checks(quality.quality_report(_relations(spark, root)))
+
+
+def _fact(spark: SparkSession, root: str) -> DataFrame:
+    return series.rate_fact(_raw(spark, root))
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return staging.deduplicated_rates(_raw(spark, root))
+
+
+def _fact_and_dimension(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    raw, _, meta = load_inputs(spark, root)
+    staged = staging.staged_rates(raw)
+    fact = series.to_fact(staging.current_versions(staged).select(*staging.STAGED_COLUMNS))
+    return fact, marts.currency_dimension(marts.currency_codes(staged), meta)
+
+
+def latest_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's rate at its own last date."""
+    return dashboard.latest_rates(_fact(spark, root))
+
+
+def cross_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Inverse and cross rates among EUR, USD and INR through USD."""
+    return dashboard.cross_rates(_current(spark, root))
+
+
+def headline_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Latest EUR/USD, EUR/INR and USD/INR, quoted or derived."""
+    return dashboard.headline_rates(_current(spark, root))
+
+
+def daily_movers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Top ``n`` absolute daily moves per date."""
+    return dashboard.daily_movers(_fact(spark, root), n)
+
+
+def rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rate and trailing means of the dashboard pairs during 2024."""
+    return dashboard.rate_trend(_fact(spark, root))
+
+
+def volatility_by_base(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and largest monthly range per base and month."""
+    return dashboard.volatility_by_base(marts.monthly_summary(_fact(spark, root)))
+
+
+def rates_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Rate distribution per base and target region."""
+    return dashboard.rates_by_region(*_fact_and_dimension(spark, root))
+
+
+def rates_as_of(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Each pair's latest rate on or before ``as_of``."""
+    return dashboard.rates_as_of(_current(spark, root), as_of)
+
+
+def stale_pairs(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 6, 30),
+                max_age_days: int = 7) -> DataFrame:
+    """Pairs whose latest rate up to ``as_of`` is older than ``max_age_days``."""
+    return dashboard.stale_pairs(_current(spark, root), as_of, max_age_days)
+
+
+def most_volatile_pairs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Top ``n`` pairs per month by range relative to the mean."""
+    return dashboard.most_volatile_pairs(marts.monthly_summary(_fact(spark, root)), n)
+
+
+def base_daily_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily move and rising and falling pairs per base and date."""
+    return dashboard.base_daily_strength(_fact(spark, root))
+
+
+def rate_spikes(spark: SparkSession, root: str, threshold_pct: float = 10.0) -> DataFrame:
+    """Observations moving at least ``threshold_pct`` in a day."""
+    return dashboard.rate_spikes(_fact(spark, root), threshold_pct)
+
+
+def pair_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily moves among the dashboard pairs, 2023 to 2025."""
+    return dashboard.pair_return_correlation(spark, _fact(spark, root))
+
+
+def cross_rate_deviation(spark: SparkSession, root: str, min_abs_deviation_pct: float = 0.5) -> DataFrame:
+    """Quoted rates departing from the rate implied through a third currency."""
+    return dashboard.cross_rate_deviation(_current(spark, root), min_abs_deviation_pct)
+
+
+def approx_active_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows and estimated distinct pairs per date."""
+    return approx.approx_active_pairs(staging.staged_rates(_raw(spark, root)))
+
+
+def rate_quantiles_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of rates per base and region."""
+    return approx.rate_quantiles_by_region(*_fact_and_dimension(spark, root))
+
+
+def move_quantiles_by_base(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of absolute moves per month and base."""
+    return approx.move_quantiles_by_base(_fact(spark, root))
+
+
+def currency_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of mutually convertible currencies."""
+    return graph.currency_components(_current(spark, root))
+
+
+def multi_hop_rates(spark: SparkSession, root: str, on: dt.date = dt.date(2024, 6, 28),
+                    source: str = "EUR", max_hops: int = 6) -> DataFrame:
+    """Fewest-hop conversions from ``source`` on one date."""
+    return graph.multi_hop_rates(_current(spark, root), on, source, max_hops)
+
+
+def trend_direction_model(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Probability that the next observation strengthens, for rows from ``cutoff`` on."""
+    return models.trend_direction_model(_fact(spark, root), cutoff)
+
+
+def rate_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Next-observation rate forecasts for rows from ``cutoff`` on."""
+    return models.rate_forecast(_fact(spark, root), cutoff)
