@@ -152,27 +152,25 @@ def trend_streaks(fact: DataFrame, min_length: int = 5) -> DataFrame:
     )
 
 
-# Exponential smoothing.  The recurrence is evaluated per pair in Arrow batches:
-# within a block the closed form y_j = r^(j+1) c + a r^j sum_i x_i r^-i is one
-# cumulative sum, and only block carries are sequential.  Blocks are short
-# enough that r^-i stays far from overflow.
 def _ewma(values: np.ndarray, alpha: float) -> np.ndarray:
+    """Exponential smoothing of one series, seeded with its first value.
+
+    Within a block the closed form y_j = r^(j+1) c + a r^j sum_i x_i r^-i is
+    one cumulative sum, and only block carries are sequential.  Blocks are
+    short enough that r^-i stays far from overflow.
+    """
     out = np.empty(len(values), dtype="float64")
     if len(values) == 0:
         return out
     if alpha >= 1.0:
         return values.astype("float64")
     r = 1.0 - alpha
-    if r >= 1.0:
-        out[:] = values[0]
-        return out
     block = int(max(1, min(4096, 30.0 / -np.log(r))))
     carry = float(values[0])
     for start in range(0, len(values), block):
         x = values[start:start + block].astype("float64")
         j = np.arange(len(x), dtype="float64")
-        inv = r ** (-j)
-        y = r ** (j + 1.0) * carry + alpha * (r ** j) * np.cumsum(x * inv)
+        y = r ** (j + 1.0) * carry + alpha * (r ** j) * np.cumsum(x * r ** (-j))
         out[start:start + len(x)] = y
         carry = float(y[-1])
     return out
@@ -193,10 +191,13 @@ def smoothed_rates(current: DataFrame, alpha: float = 2.0 / 31.0) -> DataFrame:
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must lie in (0, 1]")
 
+    kernel = _ewma
+    names = SMOOTHED_SCHEMA.fieldNames()
+
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("rate_date", kind="stable")
-        pdf["ewma_rate"] = _ewma(pdf["exchange_rate"].to_numpy(), alpha)
-        return pdf[SMOOTHED_SCHEMA.fieldNames()]
+        pdf["ewma_rate"] = kernel(pdf["exchange_rate"].to_numpy(), alpha)
+        return pdf[names]
 
     cols = ["rate_key", "base_currency", "target_currency", "rate_date", "exchange_rate"]
     return current.select(*cols).groupBy(*SERIES).applyInPandas(smooth, SMOOTHED_SCHEMA)

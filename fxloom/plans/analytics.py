@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fxloom.operators import approx, dashboard, graph, marts, models, quality, series, staging
+from fxloom.sources import responses
 from fxloom.sources.tables import load_inputs
 
 
@@ -299,3 +300,63 @@ def trend_direction_model(spark: SparkSession, root: str, cutoff: dt.date = dt.d
 def rate_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """Next-observation rate forecasts for rows from ``cutoff`` on."""
     return models.rate_forecast(_fact(spark, root), cutoff)
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return load_inputs(spark, root)[1]
+
+
+def latest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One counted response per request, classified."""
+    return responses.latest_responses(_responses(spark, root))
+
+
+def malformed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Failed or unusable landed responses with a retried flag."""
+    return responses.malformed_responses(_responses(spark, root))
+
+
+def day_payload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of counted single-day responses."""
+    return responses.day_payload_rows(_responses(spark, root))
+
+
+def range_payload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of counted date-range responses."""
+    return responses.range_payload_rows(_responses(spark, root))
+
+
+def configured_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Payload rows of the configured bases and targets."""
+    return responses.configured_pairs(responses.payload_rows(_responses(spark, root)))
+
+
+def load_window_rows(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Range payload rows inside the 730-day window ending ``as_of``."""
+    return responses.load_window_rows(responses.range_payload_rows(_responses(spark, root)), as_of)
+
+
+def batch_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys offered more than once by the parsed responses."""
+    return responses.batch_key_conflicts(responses.payload_rows(_responses(spark, root)))
+
+
+def no_data_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Requested dates the daily load discards for a no-data base."""
+    return responses.no_data_dates(_responses(spark, root))
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses per landing day, kind and status."""
+    return responses.landing_audit(_responses(spark, root))
+
+
+def request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Counted data responses missing requested targets."""
+    return responses.request_coverage(_responses(spark, root))
+
+
+def raw_landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Landed keys missing from the raw table or stored with another rate."""
+    raw, landed, _ = load_inputs(spark, root)
+    return responses.raw_landing_reconciliation(responses.payload_rows(landed), staging.deduplicated_rates(raw))
