@@ -137,31 +137,31 @@ def _counted(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def day_rows(resolved: DataFrame) -> DataFrame:
-    """Rate rows of counted single-day responses."""
+def day_rows(resolved: DataFrame, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Rate rows of counted single-day responses; ``carry`` names extra columns to keep."""
     entry = F.explode(F.col("day_body.rates")).alias("code", "value")
     exploded = resolved.select(
         F.col("day_body.date").cast("date").alias("rate_date"),
         F.col("request_base").alias("base_currency"),
-        _requested().alias("_wanted"), "loaded_at", "response_id", entry,
+        _requested().alias("_wanted"), "loaded_at", "response_id", *carry, entry,
     )
-    return _typed(exploded)
+    return _typed(exploded, carry)
 
 
-def range_rows(resolved: DataFrame) -> DataFrame:
+def range_rows(resolved: DataFrame, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Rate rows of counted date-range responses, one per date key and entry."""
     by_date = resolved.select(
         F.col("request_base").alias("base_currency"), _requested().alias("_wanted"), "loaded_at", "response_id",
-        F.explode(F.col("range_body.rates")).alias("_date", "_rates"),
+        *carry, F.explode(F.col("range_body.rates")).alias("_date", "_rates"),
     )
     exploded = by_date.select(
         F.col("_date").cast("date").alias("rate_date"), "base_currency", "_wanted", "loaded_at", "response_id",
-        F.explode("_rates").alias("code", "value"),
+        *carry, F.explode("_rates").alias("code", "value"),
     )
-    return _typed(exploded)
+    return _typed(exploded, carry)
 
 
-def _typed(exploded: DataFrame) -> DataFrame:
+def _typed(exploded: DataFrame, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
     target = normalise_code("code")
     return (
         exploded.withColumn("target_currency", target)
@@ -169,7 +169,7 @@ def _typed(exploded: DataFrame) -> DataFrame:
                & (F.col("target_currency") != F.col("base_currency")))
         .select(
             "rate_date", "base_currency", "target_currency",
-            F.col("value").cast("double").alias("exchange_rate"), "loaded_at", "response_id",
+            F.col("value").cast("double").alias("exchange_rate"), "loaded_at", "response_id", *carry,
         )
     )
 
