@@ -122,31 +122,40 @@ def replace_dates(spark: SparkSession, path: str, batch: DataFrame, run_folder:
     return read_raw(spark, path).join(dates, "rate_date", "left_semi")
 
 
-def _drop_dates(spark: SparkSession, path: str, dates: list) -> None:
-    """Remove whole date partitions through Spark's static partition overwrite.
+def drop_partitions(spark: SparkSession, path: str, schema, column: str, values: list) -> None:
+    """Remove whole partitions through Spark's static partition overwrite.
 
     The table is registered under a temporary external name; overwriting a
     partition with no rows makes Spark remove its files, and dropping the
-    external name leaves the data alone.
+    external name leaves the data alone.  ``schema`` is the table's schema
+    with the partition column last.
     """
-    if not dates:
+    if not values:
         return
-    name = f"fxloom_raw_{uuid.uuid4().hex[:12]}"
+    if any(v is None for v in values):
+        raise ValueError("a NULL partition cannot be removed by value")
+    name = f"fxloom_part_{uuid.uuid4().hex[:12]}"
     view = f"{name}_nothing"
-    cols = "base_currency string, target_currency string, exchange_rate double, loaded_at timestamp_ntz"
-    spark.sql(f"CREATE TABLE {name} ({cols}, rate_date date) USING parquet "
-              f"PARTITIONED BY (rate_date) LOCATION '{path}'")
+    data_fields = [f for f in schema.fields if f.name != column]
+    part_type = next(f.dataType for f in schema.fields if f.name == column).simpleString()
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}, `{column}` {part_type}) USING parquet "
+              f"PARTITIONED BY (`{column}`) LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         spark.createDataFrame([], cols).createOrReplaceTempView(view)
-        for d in dates:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (rate_date = DATE'{d.isoformat()}') "
+        for v in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {part_type.upper()}'{v}') "
                       f"SELECT * FROM {view}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(view)
 
 
+def _drop_dates(spark: SparkSession, path: str, dates: list) -> None:
+    drop_partitions(spark, path, schemas.RAW_RATES, "rate_date", dates)
+
+
 def purge_base(spark: SparkSession, path: str, code: str, run_folder: str) -> None:
     """Delete every row whose normalised base is ``code``; drop dates left empty.
 
@@ -165,8 +174,8 @@ def purge_base(spark: SparkSession, path: str, code: str, run_folder: str) -> No
     )
     # Partition values of the dates left empty: at most one per date.
     emptied = [r.rate_date for r in touched.where(F.col("kept") == 0).select("rate_date").collect()]
-    if keep.limit(1).count():
-        _overwrite_dates(keep, path)
     if any(d is None for d in emptied):
         raise BatchRejected("rows without a rate_date cannot be purged by date")
+    if keep.limit(1).count():
+        _overwrite_dates(keep, path)
     _drop_dates(spark, path, emptied)
