@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxloom.functions.codes import pair_label
-from fxloom.functions.numeric import exact, exact_quotient, round_half_away, sql_round
+from fxloom.functions.numeric import exact, round_half_away, sql_round
 from fxloom.operators.staging import DEDUP_CTE, SERIES, deduplicated_rates
 
 ENRICHED_COLUMNS = [
@@ -35,6 +35,9 @@ FACT_COLUMNS = [
 
 # Window frame counts hold at most this many digits when taken as decimals.
 _FRAME_COUNT = T.DecimalType(6, 0)
+# A running sum of exact rates: 21 integer digits, 9 decimals; differences of
+# two such sums stay within decimal(31, 9), so no digit is lost.
+RUNNING_SUM = T.DecimalType(30, 9)
 
 
 def series_order() -> Window:
@@ -42,26 +45,46 @@ def series_order() -> Window:
 
 
 def _with_series_stats(current: DataFrame, short: int, long: int) -> DataFrame:
-    """Enriched columns plus the exact long-frame sum and count for the position label."""
+    """Enriched columns plus the exact long-frame sum and count for the position label.
+
+    Frame sums are differences of one exact running sum, ``cum(i) - cum(i - k)``,
+    so each row costs O(1) instead of re-adding its whole frame; decimal
+    subtraction keeps them exact.  Extremes use Spark's sliding frame.  All
+    windows share one partitioning and order: one shuffle, one sort.
+    """
     w = series_order()
-    w_short = w.rowsBetween(-(short - 1), Window.currentRow)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_long = w.rowsBetween(-(long - 1), Window.currentRow)
     rate = F.col("exchange_rate")
-    long_sum = F.sum(exact(rate)).over(w_long)
-    long_count = F.count(rate).over(w_long)
-    return current.select(
+    base = current.select(
         "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at",
         F.lag(rate, 1).over(w).alias("prev_day_rate"),
-        exact_quotient(F.sum(exact(rate)).over(w_short), F.count(rate).over(w_short)).alias("rolling_7d_avg"),
-        exact_quotient(long_sum, long_count).alias("rolling_30d_avg"),
         F.max(rate).over(w_long).alias("rolling_30d_max"),
         F.min(rate).over(w_long).alias("rolling_30d_min"),
+        F.sum(exact(rate)).over(running).cast(RUNNING_SUM).alias("_cum"),
+        F.row_number().over(w).alias("_n"),
+    )
+    cum = F.col("_cum")
+
+    def frame_sum(k: int):
+        return cum - F.coalesce(F.lag(cum, k).over(w), F.lit(0).cast(RUNNING_SUM))
+
+    def frame_count(k: int):
+        return F.least(F.col("_n"), F.lit(k))
+
+    long_sum = frame_sum(long)
+    return base.select(
+        "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at",
+        "prev_day_rate",
+        (frame_sum(short).cast("double") / frame_count(short)).alias("rolling_7d_avg"),
+        (long_sum.cast("double") / frame_count(long)).alias("rolling_30d_avg"),
+        "rolling_30d_max", "rolling_30d_min",
         F.trunc("rate_date", "month").alias("rate_month"),
         F.trunc("rate_date", "year").alias("rate_year"),
         F.year("rate_date").cast("long").alias("year_num"),
         F.month("rate_date").cast("long").alias("month_num"),
         long_sum.alias("_long_sum"),
-        long_count.alias("_long_count"),
+        frame_count(long).alias("_long_count"),
     )
 
 
