@@ -123,37 +123,48 @@ def check_mean_within_max(fact: DataFrame) -> DataFrame:
     ).select("rate_key", "currency_pair", "rolling_30d_avg", "rolling_30d_max")
 
 
-def _report_row(name: str, relation: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(name).alias("check_name"), F.lit(relation).alias("relation"),
-        F.col("failures").cast("long").alias("failures"),
-    )
+def _relation_counts(rel: Relations, relation: str) -> DataFrame:
+    """All non-uniqueness checks of one relation in one aggregate pass, as report rows.
+
+    Accepted-value failures are the size of the set of bad values: each task
+    combines its own small set, so no distinct-aggregate expansion is needed.
+    """
+    df = rel.get(relation)
+    counts = []
+    for r, c in NOT_NULL:
+        if r == relation:
+            counts.append((f"not_null:{r}.{c}", F.count_if(F.col(c).isNull())))
+    for r, c, values in ACCEPTED:
+        if r == relation:
+            bad = F.when(~F.col(c).isin(*values), F.col(c))
+            counts.append((f"accepted_values:{r}.{c}", F.size(F.collect_set(bad))))
+    if relation == FACT:
+        avg, mx = F.col("rolling_30d_avg"), F.col("rolling_30d_max")
+        counts.append(("rate_positive:rate_fact", F.count_if(F.col("exchange_rate") <= 0)))
+        counts.append(("mean_within_max:rate_fact", F.count_if(
+            avg.isNotNull() & mx.isNotNull() & (round_half_away(avg, 4) > round_half_away(mx, 4)))))
+    aggregated = df.agg(*[expr.cast("long").alias(f"c{i}") for i, (_, expr) in enumerate(counts)])
+    return aggregated.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.lit(relation).alias("relation"),
+                 F.col(f"c{i}").alias("failures"))
+        for i, (name, _) in enumerate(counts)
+    ])).alias("r")).select("r.*")
 
 
 def quality_report(rel: Relations) -> DataFrame:
     """One row per check (22): name, relation, failure count and pass flag.
 
-    Each check contributes a global aggregate, which always yields exactly one
-    row, so passing checks are reported with zero failures.
+    Each relation is read once for all of its counting checks and once more
+    for each uniqueness check; every part is a global aggregate, which always
+    yields its rows, so passing checks are reported with zero failures.
     """
-    rows = [
-        _report_row(f"not_null:{r}.{c}", r, rel.get(r).agg(F.count_if(F.col(c).isNull()).alias("failures")))
-        for r, c in NOT_NULL
-    ]
-    rows += [
-        _report_row(f"unique:{r}.{c}", r, _repeats(rel.get(r), r, c).agg(F.count(F.lit(1)).alias("failures")))
+    parts = [_relation_counts(rel, r) for r in (RAW, STAGED, FACT, DIMENSION, MONTHLY)]
+    parts += [
+        _repeats(rel.get(r), r, c).agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+            F.lit(f"unique:{r}.{c}").alias("check_name"), F.lit(r).alias("relation"), "failures")
         for r, c in UNIQUE
     ]
-    rows += [
-        _report_row(f"accepted_values:{r}.{c}", r,
-                    rel.get(r).where(~F.col(c).isin(*values)).agg(F.count_distinct(c).alias("failures")))
-        for r, c, values in ACCEPTED
-    ]
-    rows.append(_report_row("rate_positive:rate_fact", FACT,
-                            check_rate_positive(rel.fact).agg(F.count(F.lit(1)).alias("failures"))))
-    rows.append(_report_row("mean_within_max:rate_fact", FACT,
-                            check_mean_within_max(rel.fact).agg(F.count(F.lit(1)).alias("failures"))))
-    return _union(rows).withColumn("passed", F.col("failures") == 0)
+    return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 
 def failing_checks(report: DataFrame) -> DataFrame:
