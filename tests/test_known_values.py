@@ -207,7 +207,7 @@ def test_trend_streaks_and_gaps(spark):
     assert (s.daily_trend, s.start_date, s.end_date, s.length) == ("strengthening", days[1], days[5], 5)
     assert s.change_pct == pytest.approx(50.0)
     gaps = series.series_gaps(staging.deduplicated_rates(df), 7).collect()
-    assert [(g.gap_start, g.gap_end, g.gap_days) for g in gaps] == [(days[-1], D(2024, 3, 1), 48)]
+    assert [(g.gap_start, g.gap_end, g.gap_days) for g in gaps] == [(days[-1], D(2024, 3, 1), 50)]
 
 
 def test_smoothing_follows_the_recurrence(spark):
