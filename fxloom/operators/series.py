@@ -9,7 +9,6 @@ ever holds more than one pair's dates.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -175,30 +174,6 @@ def trend_streaks(fact: DataFrame, min_length: int = 5) -> DataFrame:
     )
 
 
-def _ewma(values: np.ndarray, alpha: float) -> np.ndarray:
-    """Exponential smoothing of one series, seeded with its first value.
-
-    Within a block the closed form y_j = r^(j+1) c + a r^j sum_i x_i r^-i is
-    one cumulative sum, and only block carries are sequential.  Blocks are
-    short enough that r^-i stays far from overflow.
-    """
-    out = np.empty(len(values), dtype="float64")
-    if len(values) == 0:
-        return out
-    if alpha >= 1.0:
-        return values.astype("float64")
-    r = 1.0 - alpha
-    block = int(max(1, min(4096, 30.0 / -np.log(r))))
-    carry = float(values[0])
-    for start in range(0, len(values), block):
-        x = values[start:start + block].astype("float64")
-        j = np.arange(len(x), dtype="float64")
-        y = r ** (j + 1.0) * carry + alpha * (r ** j) * np.cumsum(x * r ** (-j))
-        out[start:start + len(x)] = y
-        carry = float(y[-1])
-    return out
-
-
 SMOOTHED_SCHEMA = T.StructType([
     T.StructField("rate_key", T.StringType()),
     T.StructField("base_currency", T.StringType()),
@@ -210,16 +185,38 @@ SMOOTHED_SCHEMA = T.StructType([
 
 
 def smoothed_rates(current: DataFrame, alpha: float = 2.0 / 31.0) -> DataFrame:
-    """Exponentially weighted moving average of each pair's rate, in date order."""
+    """Exponentially weighted moving average of each pair's rate, in date order.
+
+    One Arrow batch per pair (a series holds at most one row per date).  The
+    kernel is defined inside this function so it travels to the Python
+    workers by value, without needing this package installed there.
+    """
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must lie in (0, 1]")
-
-    kernel = _ewma
     names = SMOOTHED_SCHEMA.fieldNames()
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        import numpy
+
+        # Within a block, y_j = r^(j+1) c + a r^j sum_i x_i r^-i is one cumulative
+        # sum and only block carries are sequential; blocks are short enough
+        # that r^-i stays far from overflow.
         pdf = pdf.sort_values("rate_date", kind="stable")
-        pdf["ewma_rate"] = kernel(pdf["exchange_rate"].to_numpy(), alpha)
+        x_all = pdf["exchange_rate"].to_numpy(dtype="float64")
+        out = numpy.empty(len(x_all), dtype="float64")
+        r = 1.0 - alpha
+        if len(x_all) and r <= 0.0:
+            out[:] = x_all
+        elif len(x_all):
+            block = int(max(1, min(4096, 30.0 / -numpy.log(r))))
+            carry = float(x_all[0])
+            for start in range(0, len(x_all), block):
+                x = x_all[start:start + block]
+                j = numpy.arange(len(x), dtype="float64")
+                y = r ** (j + 1.0) * carry + alpha * (r ** j) * numpy.cumsum(x * r ** (-j))
+                out[start:start + len(x)] = y
+                carry = float(y[-1])
+        pdf["ewma_rate"] = out
         return pdf[names]
 
     cols = ["rate_key", "base_currency", "target_currency", "rate_date", "exchange_rate"]
