@@ -244,3 +244,10 @@ FROM (SELECT DISTINCT rate_date FROM staged) d,
 WHERE NOT EXISTS (SELECT 1 FROM staged s
                   WHERE s.rate_date = d.rate_date AND s.base_currency = b.base_currency)
 """
+
+RATES_AS_KNOWN_AT_SQL = "WITH" + STAGED_CTE + """
+SELECT rate_date, base_currency, target_currency, exchange_rate, loaded_at, rate_key
+FROM (SELECT *, row_number() OVER (PARTITION BY rate_key ORDER BY loaded_at DESC, exchange_rate DESC) AS rn
+      FROM staged WHERE loaded_at <= TIMESTAMP '2024-01-01 00:00:00')
+WHERE rn = 1
+"""

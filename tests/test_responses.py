@@ -163,3 +163,75 @@ def test_day_request_of_a_no_data_date_is_blocked(spark):
     assert loads.daily_batch(df.where("response_id in (1, 2, 4)"), dt.date(2024, 1, 27)).count() == 0
     with pytest.raises(loads.UnusableResponses):
         loads.daily_batch(df, dt.date(2024, 1, 27))
+
+
+def test_derived_response_queries_match_plain_reading(spark, sf001):
+    from fxloom.operators import staging
+    df = analytics._responses(spark, sf001)
+    dicts = [r.asDict() for r in df.collect()]
+    latest, day, rng, _ = brute(dicts)
+    rows = day + rng
+    bases, targets = {"EUR", "USD", "INR"}, {"USD", "GBP", "JPY", "CHF", "CAD", "AUD", "CNY", "BRL", "SEK", "NOK",
+                                             "DKK", "MXN", "SGD", "HKD"}
+    got = sorted(tuple(r) for r in analytics.configured_pairs(spark, sf001).collect())
+    assert got == sorted(r for r in rows if r[1] in bases and r[2] in targets)
+
+    as_of = dt.date(2025, 6, 30)
+    got = sorted(tuple(r) for r in analytics.load_window_rows(spark, sf001, as_of).collect())
+    assert got == sorted(r for r in rng if as_of - dt.timedelta(days=730) <= r[0] <= as_of)
+
+    offers = defaultdict(list)
+    for r in rows:
+        offers[r[:3]].append(r)
+    expected = sorted((k[0], k[1], k[2], len(v), len({x[5] for x in v}), len({x[3] for x in v}),
+                       min(x[3] for x in v), max(x[3] for x in v)) for k, v in offers.items() if len(v) > 1)
+    assert sorted(tuple(r) for r in analytics.batch_key_conflicts(spark, sf001).collect()) == expected
+
+    by_date = defaultdict(lambda: (set(), set()))
+    outcome_of = {rid: (base, kind, outcome) for rid, base, kind, outcome, _ in latest}
+    for d in dicts:
+        if d["response_id"] in outcome_of and d["request_kind"] == "day":
+            base, _, outcome = outcome_of[d["response_id"]]
+            if outcome == "no_data":
+                by_date[d["requested_date"]][0].add(base)
+            elif outcome == "data":
+                by_date[d["requested_date"]][1].add(base)
+    expected = sorted((k, len(v[0]), len(v[1])) for k, v in by_date.items() if v[0])
+    assert sorted(tuple(r) for r in analytics.no_data_dates(spark, sf001).collect()) == expected
+
+    audit = defaultdict(lambda: [0, set(), 0])
+    for d in dicts:
+        g = audit[(d["loaded_at"].date(), d["request_kind"], d["status"])]
+        g[0] += 1
+        g[1].add(_key(d))
+        g[2] += len(d["body"]) if d["body"] is not None else 0
+    expected = sorted((k[0], k[1], k[2], v[0], len(v[1]), v[2]) for k, v in audit.items())
+    assert sorted(tuple(r) for r in analytics.landing_audit(spark, sf001).collect()) == expected
+
+    coverage = []
+    for d in dicts:
+        if d["response_id"] not in outcome_of or outcome_of[d["response_id"]][2] != "data":
+            continue
+        base = outcome_of[d["response_id"]][0]
+        wanted = {t.strip(" ").upper() for t in d["requested_targets"]} - {base}
+        body = json.loads(d["body"])
+        maps = [body["rates"]] if d["request_kind"] == "day" else list(body["rates"].values())
+        missing_per = [wanted - {c.strip(" ").upper() for c in m} for m in maps]
+        missing = sorted(set().union(*missing_per)) if missing_per else []
+        if missing:
+            coverage.append((d["response_id"], len(wanted), missing, sum(len(m) for m in missing_per)))
+    got = sorted((r.response_id, r.requested, list(r.missing_targets), r.missing_cells)
+                 for r in analytics.request_coverage(spark, sf001).collect())
+    assert got == sorted(coverage)
+
+    landed = {}
+    for r in rows:
+        k = r[:3]
+        if k not in landed or (r[4], r[5]) > (landed[k][4], landed[k][5]):
+            landed[k] = r
+    stored = {(r.rate_date, r.base_currency, r.target_currency): r.exchange_rate
+              for r in staging.deduplicated_rates(analytics._raw(spark, sf001)).collect()}
+    expected = sorted((k[0], k[1], k[2], v[3], stored.get(k), v[5], "missing" if k not in stored else "different")
+                      for k, v in landed.items() if stored.get(k) != v[3])
+    got = sorted(tuple(r) for r in analytics.raw_landing_reconciliation(spark, sf001).collect())
+    assert got == expected
