@@ -88,8 +88,15 @@ def _overwrite_dates(batch: DataFrame, path: str) -> None:
 
 
 def absent_rows(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Batch rows whose normalised key the table does not hold yet."""
-    stored = normalised_keys(read_raw(spark, path)).where(F.col("rate_date").isNotNull()).distinct()
+    """Batch rows whose normalised key the table does not hold yet.
+
+    Only stored rows of the batch's dates can match, so the stored side is
+    restricted to those dates first; with the table partitioned by date,
+    Spark prunes the scan to those partitions.
+    """
+    dates = batch.select("rate_date").where(F.col("rate_date").isNotNull()).distinct()
+    stored = (normalised_keys(read_raw(spark, path).join(dates, "rate_date", "left_semi"))
+              .where(F.col("rate_date").isNotNull()).distinct())
     return batch.join(stored, KEY, "left_anti")
 
 
