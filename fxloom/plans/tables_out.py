@@ -25,9 +25,14 @@ def _store(df: DataFrame, table: str | None, name: str, partition: str | None =
 
 
 def rate_fact(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Write the rate fact (partitioned by month) and return it."""
+    """Write the rate fact as a snapshot table (one file per task) and return it.
+
+    The published marts of :mod:`fxloom.plans.publish` are partitioned by month
+    for incremental refreshes; a snapshot needs no partitions, and writing
+    one file per task avoids a sort and a file per task and month.
+    """
     raw = load_inputs(spark, root)[0]
-    return _store(series.rate_fact(raw), table, "rate_fact", "rate_month")
+    return _store(series.rate_fact(raw), table, "rate_fact")
 
 
 def currency_dimension(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -38,11 +43,14 @@ def currency_dimension(spark: SparkSession, root: str, table: str | None = None)
 
 
 def monthly_summary(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Write the monthly summary (one file per month) and return it ordered by month and pair."""
+    """Write the monthly summary and return it ordered by month and pair.
+
+    The summary is computed in the same plan as the fact, so its grouping
+    reuses the fact's pair partitioning and adds no shuffle.
+    """
     raw = load_inputs(spark, root)[0]
     summary = marts.monthly_summary(series.rate_fact(raw))
-    stored = _store(summary.repartition("rate_month"), table, "monthly_summary", "rate_month")
-    return stored.orderBy("rate_month", "currency_pair")
+    return _store(summary, table, "monthly_summary").orderBy("rate_month", "currency_pair")
 
 
 def staging_rejects(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
