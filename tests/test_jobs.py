@@ -268,3 +268,17 @@ def test_streaming_results_equal_batch_results(spark, tmp_path):
     expected_counts = cand.groupBy("rate_date", "base_currency").agg(
         F.count_distinct("target_currency").alias("targets"), F.count_distinct("response_id").alias("responses"))
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected_counts.collect()))
+
+
+def test_command_line_jobs(spark, tmp_path, sf0001):
+    from fxloom.__main__ import build_parser, run
+    from fxloom.sources.tables import table_path
+    out = str(tmp_path / "marts")
+    args = build_parser().parse_args(["marts", "--raw", table_path(sf0001, "fx_rates"),
+                                      "--lookup", table_path(sf0001, "currency_meta"), "--out", out])
+    assert run(spark, args) == 0
+    assert publish.read_mart(spark, out, "rate_fact").count() > 0
+    raw_path = str(tmp_path / "raw")
+    write_raw(spark, raw_path, [(D(2022, 1, 3), "GBP", "USD", 1.3, T0), (D(2022, 1, 3), "EUR", "USD", 1.1, T0)])
+    assert run(spark, build_parser().parse_args(["purge", "--raw", raw_path])) == 0
+    assert table_rows(spark, raw_path) == [(D(2022, 1, 3), "EUR", "USD", 1.1, T0)]
