@@ -6,7 +6,9 @@ refresh therefore
 
 1. finds the pairs with a row on a changed date, before or after the change;
 2. recomputes those pairs from the earliest changed date, reading back only
-   the 29 stored observations before it that the frames need;
+   the 29 stored observations before it that the frames need (recent month
+   partitions first, full history only for sparse pairs), and reading the
+   raw table only from the earliest date those observations reach;
 3. compares the result with the stored rows and rewrites only the months that
    hold a difference, keeping every other pair's rows of those months;
 4. recomputes the summary of those months from the rewritten fact.
@@ -17,6 +19,7 @@ are replaced from stable inputs and a rerun converges to the same state.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +31,20 @@ from fxloom.plans import publish, raw_table
 from fxloom.sources.tables import new_run_folder
 
 PAIR = ["base_currency", "target_currency"]
+# Observations before a change that the 30-row frames need.
+SEED_ROWS = 29
+# How far back the first look for those observations reaches.
+LOOKBACK_DAYS = 120
+
+
+def _seeds(before: DataFrame) -> DataFrame:
+    """Per pair, the date of the SEED_ROWS-th observation back and how many were seen."""
+    w = Window.partitionBy(*PAIR).orderBy(F.col("rate_date").desc())
+    return (
+        before.select(*PAIR, "rate_date", F.row_number().over(w).alias("_n"))
+        .where(F.col("_n") <= SEED_ROWS)
+        .groupBy(*PAIR).agg(F.min("rate_date").alias("_from"), F.count(F.lit(1)).alias("_seen"))
+    )
 
 
 def _same(a: str, b: str, columns: list[str]):
@@ -43,21 +60,31 @@ def refresh_fact(spark: SparkSession, raw_path: str, marts_root: str, changed_da
     if first is None:
         return empty
 
-    current = staging.deduplicated_rates(raw_table.read_raw(spark, raw_path))
     stored = publish.read_mart(spark, marts_root, publish.FACT)
+    changed_raw = raw_table.read_raw(spark, raw_path).join(changed_dates, "rate_date", "left_semi")
     affected = raw_table.stage(
-        current.join(changed_dates, "rate_date", "left_semi").select(*PAIR)
+        staging.deduplicated_rates(changed_raw).select(*PAIR)
         .unionByName(stored.join(changed_dates, "rate_date", "left_semi").select(*PAIR))
         .distinct(), run, "pairs")
 
-    # The 29 stored observations before the first change seed the frames.
-    w = Window.partitionBy(*PAIR).orderBy(F.col("rate_date").desc())
-    since = (
-        stored.where(F.col("rate_date") < F.lit(first)).join(affected, PAIR, "left_semi")
-        .select(*PAIR, "rate_date", F.row_number().over(w).alias("_n"))
-        .where(F.col("_n") <= 29)
-        .groupBy(*PAIR).agg(F.min("rate_date").alias("_from"))
-    )
+    # The 29 stored observations before the first change seed the frames.  Look
+    # in the recent months first (partition pruning on rate_month); only pairs
+    # too sparse to have 29 observations there are looked up in full history.
+    recent_from = dt.date(first.year, first.month, 1) - dt.timedelta(days=LOOKBACK_DAYS)
+    before = stored.where(F.col("rate_date") < F.lit(first)).join(affected, PAIR, "left_semi")
+    recent = _seeds(before.where(F.col("rate_month") >= F.lit(recent_from)))
+    dense = recent.where(F.col("_seen") >= SEED_ROWS)
+    sparse = affected.join(dense, PAIR, "left_anti")
+    since = raw_table.stage(
+        dense.unionByName(_seeds(before.join(sparse, PAIR, "left_semi"))).select(*PAIR, "_from"),
+        run, "seeds")
+    lower = since.agg(F.min("_from").alias("d")).first()["d"] or first
+    lower = min(lower, first)
+
+    # Rows of one key depend only on rows of the same date, so reading the raw
+    # table from ``lower`` on (pruned by date partition) deduplicates correctly.
+    current = staging.deduplicated_rates(
+        raw_table.read_raw(spark, raw_path).where(F.col("rate_date") >= F.lit(lower)))
     seeded = (
         current.join(affected, PAIR, "left_semi").join(since, PAIR, "left")
         .where(F.col("rate_date") >= F.coalesce(F.col("_from"), F.lit(first)))

@@ -282,3 +282,28 @@ def test_command_line_jobs(spark, tmp_path, sf0001):
     write_raw(spark, raw_path, [(D(2022, 1, 3), "GBP", "USD", 1.3, T0), (D(2022, 1, 3), "EUR", "USD", 1.1, T0)])
     assert run(spark, build_parser().parse_args(["purge", "--raw", raw_path])) == 0
     assert table_rows(spark, raw_path) == [(D(2022, 1, 3), "EUR", "USD", 1.1, T0)]
+
+
+def test_incremental_refresh_reaches_back_for_sparse_series(spark, tmp_path):
+    raw_path = str(tmp_path / "raw")
+    weekly = [D(2023, 1, 2) + dt.timedelta(days=7 * i) for i in range(45)]
+    rows = [(d, "CHF", "SEK", 10.0 + (i % 4), T0) for i, d in enumerate(weekly)]
+    daily = [D(2023, 9, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows += [(d, "EUR", "USD", 1.0 + (i % 3) / 10, T0) for i, d in enumerate(daily)]
+    write_raw(spark, raw_path, rows)
+    meta = spark.createDataFrame([], schemas.CURRENCY_META)
+    root = str(tmp_path / "marts")
+    publish.write_marts(raw_table.read_raw(spark, raw_path), meta, root).count()
+    when = weekly[40]
+    raw_table.replace_dates(spark, raw_path, batch(spark, [(when, "CHF", "SEK", 99.0, T1)]),
+                            str(tmp_path / "run")).count()
+    changed = spark.createDataFrame([(when,)], "rate_date date")
+    out = {(r.base_currency, r.target_currency): r.changed_rows
+           for r in refresh.refresh_fact(spark, raw_path, root, changed).collect()}
+    # The replaced date also drops EUR/USD's row of that day, which moves its next row.
+    assert out == {("CHF", "SEK"): 5, ("EUR", "USD"): 2}
+    full = str(tmp_path / "full")
+    publish.write_marts(raw_table.read_raw(spark, raw_path), meta, full).count()
+    for t in ("rate_fact", "monthly_summary"):
+        a, b = publish.read_mart(spark, root, t), publish.read_mart(spark, full, t)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
