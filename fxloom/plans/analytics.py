@@ -360,3 +360,8 @@ def raw_landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Landed keys missing from the raw table or stored with another rate."""
     raw, landed, _ = load_inputs(spark, root)
     return responses.raw_landing_reconciliation(responses.payload_rows(landed), staging.deduplicated_rates(raw))
+
+
+def pegged_pairs(spark: SparkSession, root: str, min_observations: int = 10) -> DataFrame:
+    """Pairs flat for at least ``min_observations`` up to their last date."""
+    return dashboard.pegged_pairs(_fact(spark, root), min_observations)
