@@ -43,7 +43,7 @@ def trend_direction_model(fact: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1)
     rows = _with_next_trend(fact).withColumn("y", (F.col("next_trend") == UP).cast("double"))
     train = rows.where(F.col("next_date") < F.lit(cutoff))
     feats = ["daily_trend", "vs_30d_avg_label"]
-    # The overall training frequency is one scalar; it reaches the driver as such.
+    # The overall training frequency is one scalar; it reaches the Spark driver as such.
     totals = train.agg(F.sum("y").alias("k"), F.count(F.lit(1)).alias("n")).first()
     p0 = float(totals["k"]) / totals["n"] if totals["n"] else 0.5
     by_label = train.groupBy(*feats).agg(
@@ -82,7 +82,7 @@ def rate_forecast(fact: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1)) -> Dat
     rows = rows.withColumn("x", (F.col("mean_prev") - prev) / prev).withColumn(
         "y", (F.col("exchange_rate") - prev) / prev)
     train = rows.where(F.col("rate_date") < F.lit(cutoff))
-    # The pooled fit is two scalars; they reach the driver as such.
+    # The pooled fit is two scalars; they reach the Spark driver as such.
     pooled = train.agg(
         F.sum(F.col("x") * F.col("y")).alias("gxy"), F.sum(F.col("x") * F.col("x")).alias("gxx"),
         F.count(F.lit(1)).alias("gn"),

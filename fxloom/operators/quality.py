@@ -179,7 +179,7 @@ class QualityGateError(RuntimeError):
 def enforce(report: DataFrame) -> None:
     """Raise :class:`QualityGateError` when any check failed.
 
-    Only the failing rows, at most one per check, reach the driver.
+    Only the failing rows, at most one per check, reach the Spark driver.
     """
     failed = failing_checks(report).collect()
     if failed:

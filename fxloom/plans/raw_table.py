@@ -60,7 +60,7 @@ def normalised_keys(df: DataFrame) -> DataFrame:
 def validate_batch(batch: DataFrame) -> None:
     """Raise :class:`BatchRejected` on a NULL field or a key offered twice.
 
-    Two aggregations; only their counts reach the driver.
+    Two aggregations; only their counts reach the Spark driver.
     """
     nulls = batch.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in schemas.RAW_COLUMNS]).first()
     bad = {c: nulls[c] for c in schemas.RAW_COLUMNS if nulls[c]}
