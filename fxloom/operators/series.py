@@ -2,9 +2,9 @@
 
 A series is one ``(base_currency, target_currency)`` ordered by ``rate_date``.
 Frames count observations, not calendar days, and gaps are never filled.  All
-windows share one partitioning and order, so the whole fact is one shuffle on
-the pair and one sort; a series holds at most one row per date, so no task
-ever holds more than one pair's dates.
+windows share one partitioning and order, so after deduplication the whole
+fact is one shuffle on the pair and one sort; a series holds at most one row
+per date, so a task holds at most the dates of the pairs hashed to it.
 """
 
 from __future__ import annotations

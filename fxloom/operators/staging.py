@@ -1,16 +1,15 @@
 """Staging: validity filter, code normalisation, surrogate keys and deduplication.
 
 ``staged_rates`` is the cleaning projection every mart starts from.
-``deduplicated_rates`` keeps one current row per rate key.  It is planned on
-the pair partitioning, ``(base_currency, target_currency)`` ordered by date,
-so the per-series windows that follow reuse the same shuffle and sort.
+``deduplicated_rates`` keeps one current row per rate key through an
+aggregation combined map-side, so repeated copies never pile up in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.functions.codes import DEFAULT_BASES, normalise_code, rate_key
@@ -54,25 +53,22 @@ def staging_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_version_first() -> Window:
-    """Series order with the current version of each date first."""
-    return Window.partitionBy(*SERIES).orderBy(
-        "rate_date", F.col("loaded_at").desc(), F.col("exchange_rate").desc()
-    )
-
-
 def current_versions(staged: DataFrame) -> DataFrame:
     """One row per rate key: latest ``loaded_at``, then largest rate.
 
-    The window runs over the series partitioning; the first row of each date in
-    that order is the current version.  Partitioning by the pair rather than the
-    key lets the series windows downstream reuse this shuffle and sort.
+    An aggregation by key, combined map-side: repeated copies and corrections
+    of a key collapse inside each task before anything is shuffled, so even a
+    key loaded millions of times costs one row per task in the shuffle.  The
+    series windows downstream then shuffle at most one row per key.
     """
-    prev_date = F.lag("rate_date").over(latest_version_first())
+    latest = F.max(F.struct("loaded_at", "exchange_rate")).alias("_v")
     return (
-        staged.withColumn("_first_of_date", prev_date.isNull() | (prev_date != F.col("rate_date")))
-        .where("_first_of_date")
-        .drop("_first_of_date")
+        staged.groupBy("rate_date", "base_currency", "target_currency").agg(latest)
+        .select(
+            "rate_date", "base_currency", "target_currency",
+            F.col("_v.exchange_rate").alias("exchange_rate"), F.col("_v.loaded_at").alias("loaded_at"),
+            rate_key(F.col("rate_date"), F.col("base_currency"), F.col("target_currency")).alias("rate_key"),
+        )
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,12 +216,13 @@ def test_forecast_ignores_rows_after_cutoff(spark):
     assert before[first_key] == after[first_key]
 
 
-def test_fact_plan_is_one_shuffle_without_python(spark, sf001):
+def test_fact_plan_shuffles_once_per_key_and_pair_without_python(spark, sf001):
     plan = analytics.rate_fact(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_max" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     summary = marts.monthly_summary(analytics._fact(spark, sf001))._jdf.queryExecution().executedPlan().toString()
-    assert summary.count("Exchange hashpartitioning") == 1
+    assert summary.count("Exchange hashpartitioning") == 2
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
