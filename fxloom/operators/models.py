@@ -2,7 +2,8 @@
 
 Both models are small enough to express as grouped sums: a fit is one
 aggregation over the training rows (combined map-side), and scoring is a join
-of the per-pair parameters back onto the rows.  Every feature of a row comes
+of the per-pair parameters back onto the rows.  Each model's feature table is
+checkpointed once, so the fact behind it is computed once.  Every feature of a row comes
 from that row or earlier observations of its series, and every row dated on or
 after the cutoff is held out of fitting.
 """
@@ -40,7 +41,9 @@ def trend_direction_model(fact: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1)
     observation falls before ``cutoff``; every labelled row dated on or after
     ``cutoff`` is scored.
     """
-    rows = _with_next_trend(fact).withColumn("y", (F.col("next_trend") == UP).cast("double"))
+    # The feature table is used three times (overall fit, per-pair fit,
+    # scoring); it is written once to the session's checkpoint folder.
+    rows = _with_next_trend(fact).withColumn("y", (F.col("next_trend") == UP).cast("double")).checkpoint()
     train = rows.where(F.col("next_date") < F.lit(cutoff))
     feats = ["daily_trend", "vs_30d_avg_label"]
     # The overall training frequency is one scalar; it reaches the Spark driver as such.
@@ -79,8 +82,10 @@ def rate_forecast(fact: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1)) -> Dat
         "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "prev_day_rate",
         F.lag("rolling_7d_avg").over(w).alias("mean_prev"),
     ).where(prev.isNotNull() & (prev > 0))
+    # The feature table is used three times (pooled fit, per-pair fit,
+    # scoring); it is written once to the session's checkpoint folder.
     rows = rows.withColumn("x", (F.col("mean_prev") - prev) / prev).withColumn(
-        "y", (F.col("exchange_rate") - prev) / prev)
+        "y", (F.col("exchange_rate") - prev) / prev).checkpoint()
     train = rows.where(F.col("rate_date") < F.lit(cutoff))
     # The pooled fit is two scalars; they reach the Spark driver as such.
     pooled = train.agg(
