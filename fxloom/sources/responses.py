@@ -23,7 +23,6 @@ DATA, NO_DATA, FAILED, MALFORMED = "data", "no_data", "failed", "malformed"
 DAY, RANGE = "day", "range"
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ROWS = ["rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at", "response_id"]
 
 
 def _is_number(text: Column) -> Column:

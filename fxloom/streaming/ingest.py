@@ -214,7 +214,6 @@ def _merge_result(state: _State, name: str, schema, recomputed: DataFrame, affec
     staged.write.mode("overwrite").parquet(state.path(name))
 
 
-_LATEST = schemas.PAYLOAD_ROWS
 
 
 def streaming_latest_rates(spark: SparkSession, landing: str, state_folder: str,
