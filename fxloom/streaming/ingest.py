@@ -4,8 +4,9 @@ Responses arrive as Parquet files in a landing folder and are read with
 ``readStream`` and an explicit schema.  Each micro-batch goes through
 ``foreachBatch``, which keeps its state as tables under a state folder:
 
-* ``log``: every response read, partitioned by micro-batch id and overwritten
-  per id, so a replayed batch rewrites itself instead of adding twice;
+* ``log``: every response read, partitioned by requested date and micro-batch
+  id and overwritten per pair of them, so a replayed batch rewrites itself
+  instead of adding twice, and re-resolving a date reads only its partitions;
 * ``contrib``: the payload rows each requested date contributes, rewritten for
   the requested dates a batch touches after re-resolving their requests over
   the whole log.  A request landed months late or corrected later therefore
@@ -66,9 +67,9 @@ class _State:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def overwrite_partitions(self, df: DataFrame, name: str, by: str) -> None:
+    def overwrite_partitions(self, df: DataFrame, name: str, *by: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(by).parquet(self.path(name)))
+         .partitionBy(*by).parquet(self.path(name)))
 
     def stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         return raw_table.stage(df, f"{self.folder}/_staging/{batch_id}", name)
@@ -86,7 +87,8 @@ _ORIGINALS = _extend(schemas.RAW_RATES, (_SENTINEL, T.BooleanType()))
 
 def _log_batch(state: _State, batch: DataFrame, batch_id: int) -> DataFrame:
     """Append the batch to the log (idempotently); return the requested dates it touches."""
-    state.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), "log", "batch_id")
+    state.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), "log",
+                               "requested_date", "batch_id")
     return batch.select("requested_date").distinct()
 
 
