@@ -47,4 +47,4 @@ def _fingerprint(links: DataFrame) -> tuple:
     """Row count and two order-free checksums, to see whether a round changed anything."""
     digest = F.xxhash64("a", "b")
     return tuple(links.agg(
-        F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.shiftrightunsigned(digest, 20))).first())
+        F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(20,0)"))).first())
