@@ -113,10 +113,11 @@ def _sketch(batches):
 def _families(batches):
     """Links that join sets into families; rows arrive sorted by key.
 
-    Within a key every set is linked with each leader it resembles.  It becomes a leader
-    itself unless one stands for it, so a key with many copies costs one comparison a row.
+    Within a key every set joins the leaders it resembles.  It becomes a leader itself
+    unless one stands for it.  Only links that connect something new are returned, fewer
+    than there are rows.
     """
-    key, ids, sketches = None, [], np.empty((0, LANES), np.uint8)
+    key, ids, sketches, joined = None, [], np.empty((0, LANES), np.uint8), np.empty(0, int)
     sent: set[tuple[int, int]] = set()
     for batch in batches:
         keys, nodes = batch["key"].to_numpy(), batch["node"].to_numpy()
@@ -128,15 +129,22 @@ def _families(batches):
             if keys[first] != key:
                 if last - first == 1 and last < len(keys):
                     continue
-                key, ids, sketches = keys[first], [], np.empty((8, LANES), np.uint8)
+                key, ids, sketches, joined = keys[first], [], np.empty((8, LANES), np.uint8), np.empty(8, int)
             for row in range(first, last):
                 agree = (sketches[:len(ids)] == lanes[row]).sum(1) if ids else np.empty(0, int)
                 node = int(nodes[row])
-                edges += [(node, ids[i]) for i in np.flatnonzero(agree >= FAMILY_LANES)]
+                # Leaders already connected carry the same number in ``joined``.
+                parts, at = np.unique(joined[:len(ids)][agree >= FAMILY_LANES], return_index=True)
+                near = np.flatnonzero(agree >= FAMILY_LANES)[at]
+                edges += [(node, ids[i]) for i in near]
+                if len(parts) > 1:
+                    joined[:len(ids)][np.isin(joined[:len(ids)], parts)] = parts[0]
                 if not ids or agree.max() < LEADER_LANES:
                     if len(ids) == len(sketches):
                         sketches = np.concatenate([sketches, np.empty_like(sketches)])
+                        joined = np.concatenate([joined, np.empty_like(joined)])
                     sketches[len(ids)] = lanes[row]
+                    joined[len(ids)] = parts[0] if len(parts) else len(ids)
                     ids.append(node)
         new = [e for e in edges if e not in sent]
         sent = set(new) if len(sent) > 1_000_000 else sent | set(new)
