@@ -22,10 +22,11 @@ Equal texts are searched once.  Null texts stay null and count as empty.  Texts
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,11 +193,7 @@ def _sorted_runs(batches, merges: int):
     """Sorted front-coded runs for each merge, and removals settled within the task."""
     for batch in batches:
         parts: dict[int, dict[tuple[bytes, bytes], tuple[bytes, int]]] = {}
-        out = []
-
-        def settle(digest, place, after, before):
-            out.append({"digest": digest, "first": place - len(before), "last": place + len(after)})
-
+        settled: dict[bytes, set[tuple[int, int]]] = {}
         for digest, text, places in zip(batch["digest"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
             for place in places:
                 after = text[place:place + LENGTH]
@@ -204,8 +201,12 @@ def _sorted_runs(batches, merges: int):
                 group = parts.setdefault(int.from_bytes(hashlib.blake2b(after[:GRAM], digest_size=4).digest(), "big") % merges, {})
                 seen = group.setdefault((after, before), (digest, place))
                 if seen != (digest, place) and len(after) + len(before) >= LENGTH:
-                    settle(digest, place, after, before)
-                    settle(*seen, after, before)
+                    for owner, at in ((digest, place), seen):
+                        settled.setdefault(owner, set()).add((at - len(before), at + len(after)))
+        out = [
+            {"part": int.from_bytes(digest[:4], "big") % merges, "digest": digest, "first": first, "last": last}
+            for digest, spans in settled.items() for first, last in joined(spans)
+        ]
         for part, group in parts.items():
             keys = sorted(group)
             shared, rests = front_code([after for after, _ in keys])
@@ -218,10 +219,11 @@ _SPAN_ARROW = pa.schema([("digest", pa.binary()), ("first", pa.int64()), ("last"
 
 
 def _merge_parts(batches):
-    """Removals found by merging all runs of a partition; rows arrive sorted by partition."""
+    """Removals found by merging all runs of a part, and those settled before; rows arrive sorted by part."""
     part, runs = None, []
     for batch in batches:
-        for row in batch.to_pylist():
+        yield batch.filter(pc.field("digest").is_valid()).select(_SPAN_ARROW.names)
+        for row in batch.filter(pc.field("digest").is_null()).to_pylist():
             if row["part"] != part:
                 yield from _removals(runs)
                 part, runs = row["part"], []
@@ -253,14 +255,14 @@ def _removals(runs: list[dict]):
     yield pa.RecordBatch.from_pydict(out, schema=_SPAN_ARROW)
 
 
-def _joined(spans: list[dict], size: int) -> list[tuple[int, int]]:
-    """Spans as maximal runs of (first, end)."""
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of (first, end) as maximal runs."""
     runs: list[list[int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in spans):
+    for first, last in sorted(spans):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], last)
         else:
-            runs.append([first, min(last, size)])
+            runs.append([first, last])
     return [(a, b) for a, b in runs]
 
 
@@ -275,7 +277,8 @@ def _cut(batches):
         out = []
         for row in batch.to_pylist():
             text = row["text"]
-            runs = [(0, len(text))] if row["copies"] > 1 and len(text) >= LENGTH else _joined(row["spans"] or [], len(text))
+            runs = [(0, len(text))] if row["copies"] > 1 and len(text) >= LENGTH else joined(
+                (s["first"], s["last"]) for s in row["spans"] or [])
             edges = [0, *(x for run in runs for x in run), len(text)]
             out.append({"doc_id": row["doc_id"], "n_bytes": len(text), "removed": [{"first": a, "last": b} for a, b in runs],
                         "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))})
@@ -286,8 +289,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document the bytes that are left and the removed runs, as first byte and end."""
     folder = new_run_folder(docs.sparkSession, "passages")
     spark = docs.sparkSession
+    # Never null, so both joins by digest ask for the same exchange and texts are shuffled once.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).withColumn(
-        "digest", F.unhex(F.md5("text")))
+        "digest", F.coalesce(F.unhex(F.md5("text")), F.lit(b"")))
     texts.select("digest", "text").mapInArrow(_leader_rows, "gram long, digest binary, place long").distinct().write.parquet(
         f"{folder}/leaders")
     found = spark.read.parquet(f"{folder}/leaders")
@@ -296,15 +300,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = found.join(repeated.select("gram"), "gram").groupBy("digest").agg(F.collect_list("place").alias("places"))
     copies = texts.groupBy("digest").agg(F.count("digest").alias("copies"), F.min("doc_id").alias("rep"))
     wanted = places.join(copies, "digest").select(F.col("digest"), F.col("rep"), "places")
-    one = texts.join(wanted, (texts["digest"] == wanted["digest"]) & texts["doc_id"].eqNullSafe(wanted["rep"])).select(
-        texts["digest"], "text", "places").dropDuplicates(["digest"])
+    # One text of each digest is searched.  The difference keeps the ids out of the join's keys.
+    first = F.coalesce(F.col("doc_id") - F.col("rep"), F.lit(0)) == 0
+    one = texts.join(wanted, "digest").where(first).select("digest", "text", "places")
     merges = MERGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    one.mapInArrow(lambda batches: _sorted_runs(batches, merges), _RUN_SCHEMA).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
-    merged = runs.where(F.col("part").isNotNull()).drop("digest", "first", "last").repartition("part").sortWithinPartitions(
-        "part").mapInArrow(_merge_parts, "digest binary, first long, last long")
-    settled = runs.where(F.col("part").isNull()).select("digest", "first", "last")
-    spans = merged.unionByName(settled).groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    runs = one.mapInArrow(lambda batches: _sorted_runs(batches, merges), _RUN_SCHEMA)
+    found = runs.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _merge_parts, "digest binary, first long, last long")
+    spans = found.groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     about = copies.join(spans, "digest", "left").where((F.col("copies") > 1) | F.col("spans").isNotNull()).drop("rep")
     return texts.join(about, "digest", "left").select(
         "doc_id", "text", F.coalesce("copies", F.lit(1)).alias("copies"), "spans"
