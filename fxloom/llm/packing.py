@@ -19,6 +19,8 @@ source of its own.  Rows may repeat; each is packed.  An empty table gives no pi
 from __future__ import annotations
 
 import os
+import re
+import struct
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,13 +36,15 @@ WINDOW_TOKENS = 4096
 END_OF_DOCUMENT = 2
 MEMO_SIZE = 300_000
 MAX_SOURCES = 10_000
+#: ASCII punctuation between a letter or digit and the end of a word; apostrophes may belong to the word.
+PUNCTUATION = re.compile(rb"(?<=[0-9A-Za-z])[!-&(-/:-@\[-`{-~]+(?=\s|\Z)")
 
 
 class WordIds(dict):
-    """Token ids, as little-endian bytes, of each piece of text between ASCII white space.
+    """Token ids, as little-endian bytes, of each word and of the punctuation behind it.
 
-    The tokenizer never joins text across white space, so a document's ids are those
-    of its pieces in a row.
+    The tokenizer never joins text across white space, nor a letter or digit with punctuation
+    behind it, so a document's ids are those of its pieces in a row.
     """
 
     def __init__(self, path: str):
@@ -50,11 +54,11 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: bytes) -> np.ndarray:
-        pieces = text.split()
-        missing = [p for p in set(pieces) if p not in self] if len(pieces) < 64 else list(set(pieces) - self.keys())
+        pieces = PUNCTUATION.sub(rb" \g<0>", text).split()
+        missing = [p for p in set(pieces) if p not in self]
         if missing:
             found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
-            self.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(missing, found, strict=True))
+            self.update((p, struct.pack(f"<{len(e)}I", *e.ids)) for p, e in zip(missing, found, strict=True))
         ids = b"".join(map(self.__getitem__, pieces))
         if len(self) > MEMO_SIZE:
             self.clear()
