@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 import json
 import re
@@ -150,8 +151,7 @@ def test_made_up_specifics(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_landed_responses_match_plain_reading(spark, scale):
-    from conftest import data_root
-    root = data_root(scale)
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = analytics._responses(spark, root)
     dicts = [r.asDict() for r in df.collect()]
     assert spark_view(df) == brute(dicts)
