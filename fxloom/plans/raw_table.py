@@ -139,8 +139,6 @@ def drop_partitions(spark: SparkSession, path: str, schema, column: str, values:
     """
     if not values:
         return
-    if any(v is None for v in values):
-        raise ValueError("a NULL partition cannot be removed by value")
     name = f"fxloom_part_{uuid.uuid4().hex[:12]}"
     view = f"{name}_nothing"
     data_fields = [f for f in schema.fields if f.name != column]
@@ -152,7 +150,8 @@ def drop_partitions(spark: SparkSession, path: str, schema, column: str, values:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         spark.createDataFrame([], cols).createOrReplaceTempView(view)
         for v in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {part_type.upper()}'{v}') "
+            literal = "NULL" if v is None else f"{part_type.upper()}'{v}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {literal}) "
                       f"SELECT * FROM {view}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -175,14 +174,14 @@ def purge_base(spark: SparkSession, path: str, code: str, run_folder: str) -> No
     per_date = raw.groupBy("rate_date").agg(
         F.count_if(is_code).alias("hits"), F.count_if(~is_code).alias("kept"))
     touched = per_date.where(F.col("hits") > 0)
+    # Rows without a date share a partition of their own, hence the null-safe comparison.
+    mixed = touched.where(F.col("kept") > 0).select(F.col("rate_date").alias("mixed_date"))
     keep = stage(
-        raw.join(touched.where(F.col("kept") > 0).select("rate_date"), "rate_date", "left_semi").where(~is_code),
+        raw.join(mixed, F.col("rate_date").eqNullSafe(F.col("mixed_date")), "left_semi").where(~is_code),
         run_folder, "kept",
     )
     # Partition values of the dates left empty: at most one per date.
     emptied = [r.rate_date for r in touched.where(F.col("kept") == 0).select("rate_date").collect()]
-    if any(d is None for d in emptied):
-        raise BatchRejected("rows without a rate_date cannot be purged by date")
     if keep.limit(1).count():
         _overwrite_dates(keep, path)
     _drop_dates(spark, path, emptied)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import datetime as dt
 import json
+import os
 import re
 from collections import defaultdict
 
