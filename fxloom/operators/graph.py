@@ -14,45 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _undirected_edges(current: DataFrame) -> DataFrame:
-    pairs = current.select(F.col("base_currency").alias("src"), F.col("target_currency").alias("dst")).distinct()
-    return (
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
+from fxloom.functions.components import connected_components
 
 
-def currency_components(current: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Each code with the smallest code of its connected component and the component size.
-
-    Min-label propagation: every round a node takes the smallest label among
-    itself and its neighbours.  Rounds stop when no label changes, after at
-    most the graph diameter plus one.
-    """
-    edges = _undirected_edges(current).checkpoint()
-    nodes = (
-        current.select(F.col("base_currency").alias("code"))
-        .unionByName(current.select(F.col("target_currency").alias("code")))
-        .distinct()
-    )
-    labels = nodes.select("code", F.col("code").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["code"]).select(
-            F.col("dst").alias("code"), F.col("label")
-        )
-        updated = labels.unionByName(offered).groupBy("code").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.alias("n").join(labels.alias("o"), "code")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1).count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+def currency_components(current: DataFrame) -> DataFrame:
+    """Each code with the smallest code of its connected component and the component size."""
+    pairs = current.select(F.col("base_currency").alias("a"), F.col("target_currency").alias("b")).distinct().checkpoint()
+    codes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    labels = codes.join(connected_components(pairs), "node", "left").select(
+        F.col("node").alias("code"), F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("code").alias("currency_code"), F.col("label").alias("component"), "component_size"
