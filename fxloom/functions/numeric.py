@@ -6,10 +6,11 @@ Two rules keep published figures stable whatever the summation order:
   decimal text of the value, so ``round(1.005, 2)`` gives 1.01 although the
   double is just below 1.005.  Scaling first and rounding to an integer rounds
   the binary value itself.
-* Means are exact.  Rates carry at most nine decimals, so a sum over
+* Means are exact.  Rates usually carry at most nine decimals, so a sum over
   ``decimal(28, 9)`` is exact, and the quotient is formed in decimal before the
   single conversion to double.  A floating sum would depend on the order in
-  which partitions and window frames add up.
+  which partitions and window frames add up; it serves only where a value has
+  no such decimal.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Exact representation of a rate: up to nine decimals, up to 1e19 in size.
+# Exact representation of a rate and of sums of rates: nine decimals, 19 digits before them.
 EXACT_RATE = T.DecimalType(28, 9)
+# Values below this size leave room for sums over 1e10 of them.
+_EXACT_BELOW = 1e9
 
 
 def round_half_away(col: Column, places: int) -> Column:
@@ -29,8 +32,9 @@ def round_half_away(col: Column, places: int) -> Column:
 
 
 def exact(col: Column) -> Column:
-    """The rate as an exact decimal."""
-    return col.cast(EXACT_RATE)
+    """The rate as an exact decimal; NULL if it is larger or finer than the decimal holds."""
+    decimal = col.try_cast(EXACT_RATE)
+    return F.when((F.abs(col) < F.lit(_EXACT_BELOW)) & (decimal.cast("double") == col), decimal)
 
 
 def exact_quotient(total: Column, count: Column, places: int | None = None) -> Column:
@@ -48,8 +52,13 @@ def exact_quotient(total: Column, count: Column, places: int | None = None) -> C
 
 
 def exact_mean(col: Column, places: int | None = None) -> Column:
-    """Aggregate: exact mean of a double column, NULL when every value is NULL."""
-    return exact_quotient(F.sum(exact(col)), F.count(col), places)
+    """Aggregate: mean of a double column, NULL when every value is NULL.
+
+    Exact where every value has an exact decimal, a floating mean otherwise.
+    """
+    floating = F.avg(col) if places is None else round_half_away(F.avg(col), places)
+    without_decimal = F.count_if(col.isNotNull() & exact(col).isNull())
+    return F.when(without_decimal == 0, exact_quotient(F.sum(exact(col)), F.count(col), places)).otherwise(floating)
 
 
 def is_positive_finite(col: Column) -> Column:

@@ -48,19 +48,25 @@ def _with_series_stats(current: DataFrame, short: int, long: int) -> DataFrame:
 
     Frame sums are differences of one exact running sum, ``cum(i) - cum(i - k)``,
     so each row costs O(1) instead of re-adding its whole frame; decimal
-    subtraction keeps them exact.  Extremes use Spark's sliding frame.  All
-    windows share one partitioning and order: one shuffle, one sort.
+    subtraction keeps them exact.  Frames with a rate that has no exact decimal
+    take a floating mean, and their long sum is NULL.  Extremes and floating
+    means use Spark's sliding frame.  All windows share one partitioning and
+    order: one shuffle, one sort.
     """
     w = series_order()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_long = w.rowsBetween(-(long - 1), Window.currentRow)
+    w_short = w.rowsBetween(-(short - 1), Window.currentRow)
     rate = F.col("exchange_rate")
     base = current.select(
         "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at",
         F.lag(rate, 1).over(w).alias("prev_day_rate"),
         F.max(rate).over(w_long).alias("rolling_30d_max"),
         F.min(rate).over(w_long).alias("rolling_30d_min"),
-        F.sum(exact(rate)).over(running).cast(RUNNING_SUM).alias("_cum"),
+        F.avg(rate).over(w_short).alias("_short_avg"),
+        F.avg(rate).over(w_long).alias("_long_avg"),
+        F.coalesce(F.sum(exact(rate)).over(running), F.lit(0)).cast(RUNNING_SUM).alias("_cum"),
+        F.count_if(exact(rate).isNull()).over(running).alias("_inexact"),
         F.row_number().over(w).alias("_n"),
     )
     cum = F.col("_cum")
@@ -71,12 +77,16 @@ def _with_series_stats(current: DataFrame, short: int, long: int) -> DataFrame:
     def frame_count(k: int):
         return F.least(F.col("_n"), F.lit(k))
 
-    long_sum = frame_sum(long)
+    def exact_sum(k: int):
+        before = F.coalesce(F.lag("_inexact", k).over(w), F.lit(0))
+        return F.when(F.col("_inexact") == before, frame_sum(k))
+
+    long_sum = exact_sum(long)
     return base.select(
         "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at",
         "prev_day_rate",
-        (frame_sum(short).cast("double") / frame_count(short)).alias("rolling_7d_avg"),
-        (long_sum.cast("double") / frame_count(long)).alias("rolling_30d_avg"),
+        F.coalesce(exact_sum(short).cast("double") / frame_count(short), "_short_avg").alias("rolling_7d_avg"),
+        F.coalesce(long_sum.cast("double") / frame_count(long), "_long_avg").alias("rolling_30d_avg"),
         "rolling_30d_max", "rolling_30d_min",
         F.trunc("rate_date", "month").alias("rate_month"),
         F.trunc("rate_date", "year").alias("rate_year"),
@@ -102,9 +112,12 @@ def to_fact(current: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
     rate, prev = F.col("exchange_rate"), F.col("prev_day_rate")
     # Position against the exact frame mean: compare rate * count with the sum.
     scaled_rate = exact(rate) * F.col("_long_count").cast(_FRAME_COUNT)
+    is_flat = F.col("rolling_30d_max") == F.col("rolling_30d_min")
+    distance = F.coalesce((scaled_rate - F.col("_long_sum")).cast("double"),
+                          F.when(is_flat, 0.0).otherwise(rate - F.col("rolling_30d_avg")))
     position = (
-        F.when(scaled_rate > F.col("_long_sum"), "above_average")
-        .when(scaled_rate < F.col("_long_sum"), "below_average")
+        F.when(distance > 0, "above_average")
+        .when(distance < 0, "below_average")
         .otherwise("at_average")
     )
     trend = (

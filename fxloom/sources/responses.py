@@ -23,10 +23,11 @@ DATA, NO_DATA, FAILED, MALFORMED = "data", "no_data", "failed", "malformed"
 DAY, RANGE = "day", "range"
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _is_number(text: Column) -> Column:
-    return text.isNotNull() & text.try_cast(T.DoubleType()).isNotNull()
+    return text.isNotNull() & text.rlike(_NUMBER) & text.try_cast(T.DoubleType()).isNotNull()
 
 
 def _is_iso_date(text: Column) -> Column:
@@ -60,7 +61,9 @@ def classify(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     day = F.from_json(body, schemas.DAY_BODY)
     rng = F.from_json(body, schemas.RANGE_BODY)
-    valid_json = F.get_json_object(body, "$").isNotNull()
+    # As the only element of an array, so that text after the value is an error.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    valid_json = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)) == 1
     is_object = F.json_object_keys(body).isNotNull()
     day_ok = (
         is_object & day["rates"].isNotNull() & _is_iso_date(day["date"]) & _numeric_map(day["rates"])
@@ -71,7 +74,7 @@ def classify(responses: DataFrame) -> DataFrame:
         & F.forall(F.map_keys(rng["rates"]), _is_iso_date)
         & F.forall(F.map_values(rng["rates"]), lambda m: m.isNotNull() & _numeric_map(m))
     )
-    usable = F.when(F.col("request_kind") == DAY, day_ok).when(F.col("request_kind") == RANGE, range_ok)
+    usable = valid_json & F.when(F.col("request_kind") == DAY, day_ok).when(F.col("request_kind") == RANGE, range_ok)
     status = F.col("status")
     reason = (
         F.when(status == 404, F.lit(None).cast("string"))
