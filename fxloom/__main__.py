@@ -41,6 +41,14 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--lookup", required=True, help="stored currency lookup (Parquet)")
     p.add_argument("--out", required=True, help="schema folder receiving the marts")
 
+    p = jobs.add_parser("check", help="run all data checks on the raw table and stored marts; fails if any fails")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--marts", required=True, help="schema folder holding the marts")
+
+    p = jobs.add_parser("seed", help="replace the stored currency lookup by a CSV file")
+    p.add_argument("--seed", required=True, help="lookup CSV file")
+    p.add_argument("--lookup", required=True, help="stored lookup table to replace")
+
     p = jobs.add_parser("refresh", help="scheduled run: load, reload lookup, build, check, publish")
     p.add_argument("--raw", required=True)
     p.add_argument("--responses", required=True)
@@ -78,9 +86,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     elif args.job == "refresh":
         out = publish.daily_refresh(spark, args.raw, read_responses(spark, args.responses), args.date,
                                     args.seed, args.lookup, args.published)
-        out.show(30, truncate=False)
+    elif args.job == "check":
+        out = quality.quality_report(publish.stored_relations(spark, read_fx_rates(spark, args.raw), args.marts))
         quality.enforce(out)
-        return 0
+    elif args.job == "seed":
+        out = publish.load_currency_seed(spark, args.seed, args.lookup)
     elif args.job == "export":
         out = publish.export_marts(spark, args.warehouse, args.out, tuple(args.schemas.split(",")))
     else:

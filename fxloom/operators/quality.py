@@ -173,7 +173,11 @@ def failing_checks(report: DataFrame) -> DataFrame:
 
 
 class QualityGateError(RuntimeError):
-    """Raised when any data check reports failures."""
+    """Raised when any data check reports failures; ``report`` holds all checks."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 def enforce(report: DataFrame) -> None:
@@ -184,7 +188,7 @@ def enforce(report: DataFrame) -> None:
     failed = failing_checks(report).collect()
     if failed:
         summary = ", ".join(f"{r.check_name}={r.failures}" for r in failed)
-        raise QualityGateError(f"{len(failed)} data checks failed: {summary}")
+        raise QualityGateError(f"{len(failed)} data checks failed: {summary}", report)
 
 
 # Oracle SQL over the stored tables, used by the tests.

@@ -14,7 +14,9 @@ Responses arrive as Parquet files in a landing folder and are read with
 
 The stream's own checkpoint records committed batches, so a restart neither
 loses nor repeats input; every state write is an overwrite of what the batch
-owns, so a batch replayed after a failure leaves the same state.
+owns.  What a batch read and derived is fixed in its staging folder before the
+tables change, and a replay of a stopped batch takes what is complete there, so
+it leaves the same state as an undisturbed run.
 """
 
 from __future__ import annotations
@@ -72,7 +74,11 @@ class _State:
          .partitionBy(*by).parquet(self.path(name)))
 
     def stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        return raw_table.stage(df, f"{self.folder}/_staging/{batch_id}", name)
+        """Fix ``df`` for this batch; a replayed batch gets what it fixed before it was stopped."""
+        folder = f"{self.folder}/_staging/{batch_id}"
+        if raw_table.table_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
+            return self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return raw_table.stage(df, folder, name)
 
 
 def _extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:

@@ -177,12 +177,11 @@ def test_daily_refresh_publishes_only_when_checks_pass(spark, tmp_path):
 
     landed_bad = spark.createDataFrame([day_response(3, "GBP", D(2024, 1, 5), "2024-01-05", {"USD": 1.3})],
                                        schemas.RESPONSES)
-    failed = publish.daily_refresh(spark, raw_path, landed_bad, D(2024, 1, 5), str(seed), str(tmp_path / "meta"),
-                                   published)
+    with pytest.raises(quality.QualityGateError) as error:
+        publish.daily_refresh(spark, raw_path, landed_bad, D(2024, 1, 5), str(seed), str(tmp_path / "meta"), published)
+    failed = error.value.report
     assert {r.check_name for r in failed.where("failures > 0").collect()} >= {
         "accepted_values:fx_rates.base_currency"}
-    with pytest.raises(quality.QualityGateError):
-        quality.enforce(failed)
     assert publish.read_mart(spark, published, "rate_fact").count() == 4
     assert raw_table.read_raw(spark, raw_path).where(F.col("rate_date") == D(2024, 1, 5)).count() == 1
 
@@ -307,3 +306,44 @@ def test_incremental_refresh_reaches_back_for_sparse_series(spark, tmp_path):
     for t in ("rate_fact", "monthly_summary"):
         a, b = publish.read_mart(spark, root, t), publish.read_mart(spark, full, t)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_export_replaces_an_earlier_one(spark, tmp_path):
+    for value in ("first", "second"):
+        publish.export_csv(spark, spark.createDataFrame([(value,)], "v string"), str(tmp_path), "t")
+        assert (tmp_path / "t.csv").read_text().split() == ["v", value]
+    assert [f.name for f in tmp_path.iterdir()] == ["t.csv"]
+
+
+def test_ingest_stopped_within_a_batch_ends_like_an_undisturbed_run(spark, tmp_path, monkeypatch):
+    d = D(2024, 1, 5)
+    # The second response corrects the payload date of the first, so 2024-01-04 gets its old row back.
+    responses = [day_response(1, "EUR", d, "2024-01-04", {"USD": 1.2}),
+                 day_response(2, "EUR", d, "2024-01-05", {"USD": 1.3}, loaded=T1)]
+
+    def land(folder, rows):
+        spark.createDataFrame(rows, schemas.RESPONSES).coalesce(1).write.mode("append").parquet(folder)
+
+    tables = {}
+    for name in ("whole", "stopped"):
+        landing, table, state = (str(tmp_path / name / x) for x in ("landing", "raw", "state"))
+        write_raw(spark, table, [(D(2024, 1, 4), "EUR", "USD", 1.1, T0)])
+        land(landing, responses[:1])
+        ingest.incremental_ingest(spark, landing, table, state).count()
+        land(landing, responses[1:])
+        if name == "stopped":
+            write = ingest._State.overwrite_partitions
+
+            def stop_after_contributions(self, df, part, *by):
+                write(self, df, part, *by)
+                if part == "contrib":
+                    raise RuntimeError("stopped")
+
+            with monkeypatch.context() as patched:
+                patched.setattr(ingest._State, "overwrite_partitions", stop_after_contributions)
+                with pytest.raises(Exception, match="stopped"):
+                    ingest.incremental_ingest(spark, landing, table, state)
+        ingest.incremental_ingest(spark, landing, table, state).count()
+        tables[name] = table_rows(spark, table)
+    assert tables["stopped"] == tables["whole"]
+    assert len(tables["whole"]) == 2
