@@ -312,3 +312,27 @@ def test_corpus_pipeline_keeps_clean_documents(spark, tmp_path, vocabulary, monk
                   benchmark=([("a", passage)], "item_id string, text string"))
     left = {r["doc_id"] for r in corpus_pipeline.run(spark, root).collect()}
     assert left == {*range(40), 53, 54}
+
+
+def test_neighbour_contexts_keep_probabilities_and_help():
+    import numpy as np
+
+    from fxloom.llm.likelihood import PairContexts, neighbours
+
+    # Tokens 1 to 4 with a known distribution; 1 is mostly followed by 2.
+    alone = {1: 0.4, 2: 0.3, 3: 0.2, 4: 0.1}
+    counts = {(1, 2): 9, (1, 3): 1, (2, 1): 5}
+    pairs = np.array([a << 32 | b for a, b in counts])
+    model = PairContexts.fit(pairs, np.array(list(counts.values())), np.log10([alone[b] for _, b in counts]))
+
+    def probability(before, token):
+        share = dict(zip(model.contexts.tolist(), model.shares.tolist(), strict=True)).get(before, 0.0)
+        gain = dict(zip(model.pairs.tolist(), model.gains.tolist(), strict=True)).get(before << 32 | token, 0.0)
+        return alone[token] * 10 ** (share + gain)
+
+    for before in alone:
+        assert abs(sum(probability(before, token) for token in alone) - 1) < 1e-6
+    assert probability(1, 2) > 0.7
+    text = np.array([1, 2, 1, 3, 4])
+    expected = sum(np.log10(probability(int(p) >> 32, int(p) & 0xFFFFFFFF) / alone[int(p) & 0xFFFFFFFF]) for p in neighbours(text))
+    assert abs(model.score(text) - expected) < 1e-6
