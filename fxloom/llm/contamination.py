@@ -5,9 +5,11 @@ Each document streams through it once; the automaton keeps the length of the
 longest item passage that ends at the current word.  Where that length reaches
 the window, the words of the window are leaked benchmark text.
 
-The benchmark is broadcast, the documents are not shuffled.  A benchmark must
-hold at most ``MAX_ITEM_WORDS`` words, which is checked; a larger one is passed
-in parts, one call after another.
+A benchmark of at most ``SLICE_WORDS`` words is broadcast, and the documents are not
+shuffled.  A larger one is cut into slices of that size, so that neither the
+driver nor a task holds more than one automaton.  The documents are read once for each
+slice, what the slices find is stored and united, and one join brings it to the documents.
+An item longer than a slice is cut into pieces that share all but one word of a window.
 
 Null or empty texts have no words.  An item with fewer words than the window
 counts as one window of its own length; one without words matches nothing.
@@ -18,16 +20,22 @@ but not listed.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.llm.passages import joined
 from fxloom.llm.text import WORD_PATTERN, utf8, words
+from fxloom.sources.tables import new_run_folder
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
-MAX_ITEM_WORDS = 2_000_000
+#: An automaton of so many words takes about 350 MB.
+SLICE_WORDS = 500_000
 
 LEAK_SCHEMA = (
     "doc_id long, n_words long, n_hit long, spans array<struct<first: long, last: long>>, item_ids array<string>"
@@ -143,37 +151,111 @@ class PassageAutomaton:
         return spans, found
 
 
-def _automaton(items: DataFrame, window: int) -> PassageAutomaton:
+Items = list[tuple[str | None, list[bytes]]]
+Hits = list[tuple[list[tuple[int, int]], set[str | None]]]
+
+
+def item_slices(items: DataFrame, window: int, size: int) -> Iterator[Items]:
+    """All items with their words, in lists of at most ``size`` words; every window is whole in one of them."""
     rows = items.select(F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text"))
+    size = max(size, window)
     loaded, total = [], 0
     for row in rows.toLocalIterator():
-        loaded.append((row["item_id"], words(bytes(row["text"]))))
-        total += len(loaded[-1][1])
-        if total > MAX_ITEM_WORDS:
-            raise ValueError(f"the benchmark holds over {MAX_ITEM_WORDS} words; pass it in parts")
-    return PassageAutomaton(loaded, window)
+        item = words(bytes(row["text"]))
+        for first in range(0, max(1, len(item) - window + 1), size - window + 1):
+            piece = item[first:first + size]
+            if loaded and total + len(piece) > size:
+                yield loaded
+                loaded, total = [], 0
+            loaded.append((row["item_id"], piece))
+            total += len(piece)
+    yield loaded
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Leaked word runs and their benchmark items, one row per document."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(_automaton(items, window)))
+def _texts(batch: pa.RecordBatch, at: int) -> list[bytes]:
+    return pc.fill_null(batch.column(at).cast(pa.binary()), b"").to_pylist()
+
+
+_HIT_SCHEMA = "id string, digest binary, spans array<struct<first: long, last: long>>, item_ids array<string>"
+
+
+def _scanned(
+    docs: DataFrame, items: DataFrame, window: int, finish: Callable[[pa.RecordBatch, list[bytes], Hits], pa.RecordBatch], schema
+) -> DataFrame:
+    """What ``finish`` makes of each batch of documents, their texts and their leaked runs with the items."""
+    context, at = docs.sparkSession.sparkContext, docs.columns.index("text")
+    slices = item_slices(items, window, SLICE_WORDS)
+    first, second = next(slices), next(slices, None)
+    if second is None:
+        shared = context.broadcast(vars(PassageAutomaton(first, window)))
+
+        def scan(batches):
+            automaton = PassageAutomaton.restored(shared.value)
+            for batch in batches:
+                texts = _texts(batch, at)
+                yield finish(batch, texts, [automaton.scan(words(text)) for text in texts])
+
+        return docs.mapInArrow(scan, schema)
+
+    # What leaks depends on the text alone; the id only spreads copies over the tasks.
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.unhex(F.md5(utf8("text"))).alias("digest")]
+    folder = new_run_folder(docs.sparkSession, "leaks")
+    for part in chain([first, second], slices):
+        shared = context.broadcast(vars(PassageAutomaton(part, window)))
+        docs.select(*key, utf8("text").alias("text")).mapInArrow(_slice_hits(shared), _HIT_SCHEMA).write.mode("append").parquet(folder)
+        shared.destroy()
+    hits = docs.sparkSession.read.schema(_HIT_SCHEMA).parquet(folder).groupBy("id", "digest").agg(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *key).join(hits, ["id", "digest"], "left")
+
+    def unite(batches):
+        for batch in batches:
+            united = [
+                ([(a, b - 1) for a, b in joined((s["first"], s["last"] + 1) for s in spans or [])], set(item_ids or []))
+                for spans, item_ids in zip(batch["spans"].to_pylist(), batch["item_ids"].to_pylist(), strict=True)
+            ]
+            own = pa.RecordBatch.from_struct_array(batch["row"])
+            yield finish(own, _texts(own, at), united)
+
+    return rows.select("row", "spans", "item_ids").mapInArrow(unite, schema)
 
+
+def _slice_hits(shared):
+    """Leaked runs and items of one slice, for the documents that have any."""
     def scan(batches):
         automaton = PassageAutomaton.restored(shared.value)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                document = words(text)
-                spans, found = automaton.scan(document)
-                out.append({
-                    "doc_id": doc_id, "n_words": len(document), "n_hit": sum(b - a + 1 for a, b in spans),
-                    "spans": [{"first": a, "last": b} for a, b in spans],
-                    "item_ids": sorted(x for x in found if x is not None),
-                })
-            yield pa.RecordBatch.from_pylist(out, schema=_LEAK_ARROW)
+            for key, digest, text in zip(*(batch[c].to_pylist() for c in ("id", "digest", "text")), strict=True):
+                spans, found = automaton.scan(words(text))
+                if spans:
+                    out.append({"id": key, "digest": digest, "spans": [{"first": a, "last": b} for a, b in spans],
+                                "item_ids": sorted(x for x in found if x is not None)})
+            yield pa.RecordBatch.from_pylist(out, schema=_HIT_ARROW)
+
+    return scan
+
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).mapInArrow(
-        scan, LEAK_SCHEMA)
+_HIT_ARROW = pa.schema([
+    ("id", pa.string()), ("digest", pa.binary()),
+    ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), ("item_ids", pa.list_(pa.string())),
+])
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Leaked word runs and their benchmark items, one row per document."""
+    def report(batch, texts, hits):
+        return pa.RecordBatch.from_pylist([
+            {
+                "doc_id": doc_id, "n_words": len(words(text)), "n_hit": sum(b - a + 1 for a, b in spans),
+                "spans": [{"first": a, "last": b} for a, b in spans],
+                "item_ids": sorted(x for x in found if x is not None),
+            }
+            for doc_id, text, (spans, found) in zip(batch["doc_id"].to_pylist(), texts, hits, strict=True)
+        ], schema=_LEAK_ARROW)
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    return _scanned(rows, items, window, report, LEAK_SCHEMA)
 
 
 _LEAK_ARROW = pa.schema([
@@ -201,26 +283,20 @@ def remove_leaks(
     A document of which more than ``max_coverage`` of the words are leaked is
     dropped.  Documents without leaks, null texts included, stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(_automaton(items, window)))
     at = docs.columns.index("text")
 
-    def clean(batches):
-        automaton = PassageAutomaton.restored(shared.value)
-        for batch in batches:
-            texts, keep = batch.column(at).to_pylist(), []
-            for row, text in enumerate(texts):
-                raw = (text or "").encode()
-                document = words(raw)
-                spans, _ = automaton.scan(document)
-                leaked = sum(b - a + 1 for a, b in spans)
-                keep.append(leaked <= max_coverage * len(document))
-                if spans and keep[-1]:
-                    texts[row] = cut_words(raw, spans).decode()
-            columns = batch.columns
-            columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
-
-    return docs.mapInArrow(clean, docs.schema)
+    def clean(batch, raw, hits):
+        texts, keep = batch.column(at).to_pylist(), []
+        for row, (spans, _) in enumerate(hits):
+            leaked = sum(b - a + 1 for a, b in spans)
+            keep.append(leaked <= max_coverage * len(words(raw[row])))
+            if spans and keep[-1]:
+                texts[row] = cut_words(raw[row], spans).decode()
+        columns = batch.columns
+        columns[at] = pa.array(texts, columns[at].type)
+        return pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+
+    return _scanned(docs, items, window, clean, docs.schema)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

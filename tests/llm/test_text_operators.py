@@ -129,6 +129,24 @@ def test_leaks_are_cut_and_clean_documents_stay(spark):
     assert got == {1: f"{own}  end.", 3: own, 4: None, 5: ""}
 
 
+def test_large_benchmarks_are_searched_in_slices(spark, monkeypatch):
+    rng = random.Random(8)
+    draw = lambda n: " ".join(rng.choices(["red", "blue", "green", "up", "7"], k=n))
+    items = [(f"i{k}", draw(rng.randint(3, 90))) for k in range(25)] + [(None, draw(15)), ("empty", None)]
+    texts = [(i, f"{draw(25)} {items[i % 25][1]} own {items[(i + 9) % 26][1]} {' own' * 60}") for i in range(40)]
+    texts += [(3, texts[3][1]), (None, texts[4][1]), (50, None), (51, items[0][1]), (52, "own words")]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id string, text string")
+
+    def both():
+        leaks = contamination.find_leaks(docs, benchmark).collect()
+        return Counter(map(str, leaks)), Counter(map(str, contamination.remove_leaks(docs, benchmark).collect()))
+
+    whole = both()
+    monkeypatch.setattr(contamination, "SLICE_WORDS", 40)
+    assert len(list(contamination.item_slices(benchmark, 10, 40))) > 20
+    assert both() == whole
+
+
 def test_shingle_groups_match_brute_force(spark, tmp_path):
     rng = random.Random(4)
     texts = []
