@@ -15,6 +15,10 @@ same text or another.  The search sorts suffixes, but only those that can matter
 4. Within suffixes that share a leader, the best partner is the nearest in order of what follows
    or of what precedes, so no pairs are formed.
 
+A leader at more than ``HOT_PLACES`` places would fill a task with its suffixes.  For those few,
+every ``LENGTH``-byte string they lead is counted by its digest instead, which combines before
+the shuffle and spreads over all tasks.  Both ways remove the same bytes.
+
 Equal texts are searched once.  Null texts stay null and count as empty.  Texts shorter than
 ``LENGTH`` bytes lose nothing.
 """
@@ -37,13 +41,17 @@ LENGTH = 400
 GRAM = 32
 #: Merges for each shuffle partition; more of them mean smaller ones.
 MERGES = 8
+#: The most suffixes of one leader that a merge holds and compares.
+HOT_PLACES = 2_000
+#: Strings of hot leaders handed on at a time.
+WINDOW_CHUNK = 100_000
 
 _CODES = np.random.default_rng(20_240_502).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0xD1342543DE82EF95
 
 
-def leaders(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all leaders of a text and the hashes of their bytes."""
+def window_leaders(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of ``length`` bytes in a text the place of its leader, and the hashes at all places."""
     if len(text) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     codes = _CODES[np.frombuffer(text, np.uint8)]
@@ -62,8 +70,15 @@ def leaders(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.nda
     ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(blocks, axis=1).ravel()
     last = len(ranked) - width + 1
-    places = np.unique(np.minimum(ahead[:last], behind[width - 1:width - 1 + last]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return places, hashes[places].view(np.int64)
+    places = np.minimum(ahead[:last], behind[width - 1:width - 1 + last]) & np.uint64(0xFFFFFFFF)
+    return places.astype(np.int64), hashes.view(np.int64)
+
+
+def leaders(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all leaders of a text and the hashes of their bytes."""
+    led, hashes = window_leaders(text, length, gram)
+    places = np.unique(led)
+    return places, hashes[places]
 
 
 def common(left: bytes, right: bytes, known: int = 0) -> int:
@@ -178,6 +193,38 @@ def _leader_rows(batches):
             pa.array(np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int64))], ["gram", "digest", "place"])
 
 
+def _hot_windows(batches, hot: np.ndarray):
+    """Digest and start of every string of ``LENGTH`` bytes that one of the given leaders leads."""
+    names = ["window", "digest", "leader", "start"]
+    columns: list[list] = [[] for _ in names]
+    for batch in batches:
+        for digest, text in zip(batch["digest"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            led, hashes = window_leaders(text)
+            places = np.unique(led)
+            starts = np.flatnonzero(np.isin(led, places[np.isin(hashes[places], hot)]))
+            for part in np.split(starts, range(WINDOW_CHUNK, len(starts), WINDOW_CHUNK)):
+                columns[0] += [hashlib.blake2b(text[at:at + LENGTH], digest_size=16).digest() for at in part.tolist()]
+                columns[1] += [digest] * len(part)
+                columns[2] += led[part].tolist()
+                columns[3] += part.tolist()
+                if len(columns[0]) >= WINDOW_CHUNK:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                    columns = [[] for _ in names]
+    if columns[0]:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+
+def _hot_spans(texts: DataFrame, hot: np.ndarray, folder: str) -> DataFrame:
+    """Removals around hot leaders: from the first to the last repeated string that each of them leads."""
+    texts.select("digest", "text").mapInArrow(
+        lambda batches: _hot_windows(batches, hot), "window binary, digest binary, leader long, start long").write.parquet(folder)
+    windows = texts.sparkSession.read.parquet(folder)
+    place = F.struct("digest", "start")
+    repeated = windows.groupBy("window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(F.col("a") != F.col("b"))
+    return windows.join(repeated.select("window"), "window").groupBy("digest", "leader").agg(
+        F.min("start").alias("first"), (F.max("start") + LENGTH).alias("last")).drop("leader")
+
+
 _RUN_ARROW = pa.schema([
     ("part", pa.int32()), ("shared", pa.list_(pa.int32())), ("rests", pa.list_(pa.binary())),
     ("before", pa.list_(pa.binary())), ("digests", pa.list_(pa.binary())), ("places", pa.list_(pa.int64())),
@@ -295,9 +342,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts.select("digest", "text").mapInArrow(_leader_rows, "gram long, digest binary, place long").distinct().write.parquet(
         f"{folder}/leaders")
     found = spark.read.parquet(f"{folder}/leaders")
-    place = F.struct("digest", "place")
-    repeated = found.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(F.col("a") != F.col("b"))
-    places = found.join(repeated.select("gram"), "gram").groupBy("digest").agg(F.collect_list("place").alias("places"))
+    found.groupBy("gram").agg(F.count("place").alias("n")).where(F.col("n") > 1).write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    hot = repeated.where(F.col("n") > HOT_PLACES).select("gram").toArrow()["gram"].to_numpy()
+    places = found.join(repeated.where(F.col("n") <= HOT_PLACES).select("gram"), "gram").groupBy("digest").agg(
+        F.collect_list("place").alias("places"))
     copies = texts.groupBy("digest").agg(F.count("digest").alias("copies"), F.min("doc_id").alias("rep"))
     wanted = places.join(copies, "digest").select(F.col("digest"), F.col("rep"), "places")
     # One text of each digest is searched.  The difference keeps the ids out of the join's keys.
@@ -307,6 +356,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = one.mapInArrow(lambda batches: _sorted_runs(batches, merges), _RUN_SCHEMA)
     found = runs.repartition("part").sortWithinPartitions("part").mapInArrow(
         _merge_parts, "digest binary, first long, last long")
+    if len(hot):
+        found = found.unionByName(_hot_spans(texts, hot, f"{folder}/windows"))
     spans = found.groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     about = copies.join(spans, "digest", "left").where((F.col("copies") > 1) | F.col("spans").isNotNull()).drop("rep")
     return texts.join(about, "digest", "left").select(

@@ -73,7 +73,9 @@ def test_merge_of_front_coded_runs_sorts():
     assert [n for _, _, n in merged][1:] == [passages.common(a, b) for a, b in zip(order, order[1:], strict=False)]
 
 
-def test_repeated_passages_match_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("hot_places", [passages.HOT_PLACES, 4, 1])
+def test_repeated_passages_match_brute_force(spark, tmp_path, monkeypatch, hot_places):
+    monkeypatch.setattr(passages, "HOT_PLACES", hot_places)
     rng = random.Random(2)
     blocks = ["".join(rng.choices("abcdé \n", k=rng.randint(150, 700))) for _ in range(12)]
     texts = [(i, "".join(rng.choices(blocks, k=rng.randint(0, 5))) + "".join(rng.choices("xyz", k=rng.randint(0, 500))))
