@@ -1,14 +1,15 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Exact copies are merged first and carry their count.  Spherical k-means, fitted on
-at most ``SAMPLE`` vectors, gives every vector a home cell.  A vector is also placed in up
-to ``PROBES`` cells whose members may lie within reach, and each home member is compared
+at most ``SAMPLE`` vectors, gives every vector a home cell.  A vector is also a guest in
+other cells whose members may lie within reach, and each home member is compared
 with all vectors placed in its cell, so links across a cell border are found too.  Large
 cells are cut into blocks that are compared pair by pair in separate tasks; a block
 returns counts and a spanning set of links, never all pairs.
 
-Cells are an index: a link is missed where neither vector is placed in the other's home.
-Cosines are computed in double precision, so no reported link is below the threshold.
+No link is missed: a vector's links lie only in cells that the bound in ``_place`` admits.  Of two
+cells only one receives guests from the other, and a link found there counts for both vectors.
+Where vectors spread evenly, the bound admits many cells, and the work nears that of comparing all pairs.
 
 Null and empty vectors, zero vectors, those with null or non-finite components and those of
 another length than the sample's most common one link with nothing and stay alone.  Rows
@@ -29,9 +30,10 @@ from fxloom.functions.components import connected_components
 
 THRESHOLD = 0.9
 SAMPLE = 20_000
-PROBES = 12
 BLOCK = 4_096
 MAX_CELLS = 1_024
+#: Vectors placed at a time, and rows handed on at a time.
+PLACED, ROWS = 1_024, 8_192
 
 
 def fit_cells(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
@@ -52,26 +54,31 @@ def _unit(vectors: list, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _place(batches, centroids: np.ndarray, threshold: float, probes: int):
-    """A row for a vector's home, then one for each cell it may have links in."""
+def _place(batches, centroids: np.ndarray, threshold: float):
+    """Rows for a vector's home, as member and as compared vector, then one for each cell where it is a guest."""
     reach = math.sqrt(1 - threshold * threshold)
     gaps = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
-    for batch in batches:
+    cells = np.arange(len(centroids))
+    ahead = (cells[None] - cells[:, None]) % len(cells)
+    # Each pair of cells has one host, and every cell hosts about half of the others.
+    hosts = (ahead > 0) & ((2 * ahead < len(cells)) | ((2 * ahead == len(cells)) & (cells[None] > cells[:, None])))
+    for batch in (whole.slice(at, PLACED) for whole in batches for at in range(0, len(whole), PLACED)):
         unit = _unit(batch["embedding"].to_pylist(), centroids.shape[1])
         near = unit @ centroids.T
         home = near.argmax(1)
         best = near[np.arange(len(unit)), home]
-        order = np.argsort(-near, axis=1, kind="stable")[:, :probes]
         # A neighbour within reach can cross the plane between two cells only this far.
-        close = best[:, None] - np.take_along_axis(near, order, 1) <= reach * gaps[home[:, None], order] + 1e-12
-        row, column = np.nonzero(close)
-        rows = np.concatenate([np.arange(len(unit)), row])
-        picked = batch.take(pa.array(rows))
-        yield pa.RecordBatch.from_arrays([
-            picked["rep"], picked["copies"], picked["embedding"],
-            pa.array(np.concatenate([home, order[row, column]]), pa.int32()),
-            pa.array(np.arange(len(rows)) < len(unit)),
-        ], ["rep", "copies", "embedding", "cell", "is_home"])
+        row, cell = np.nonzero(hosts[home] & (best[:, None] - near <= reach * gaps[home] + 1e-12))
+        every = np.arange(len(unit))
+        rows, cell = np.concatenate([every, every, row]), np.concatenate([home, home, cell])
+        is_home, is_guest = np.arange(len(rows)) < len(unit), np.arange(len(rows)) >= 2 * len(unit)
+        for at in range(0, len(rows), ROWS):
+            part = slice(at, at + ROWS)
+            picked = batch.take(pa.array(rows[part]))
+            yield pa.RecordBatch.from_arrays([
+                picked["rep"], picked["copies"], picked["embedding"], pa.array(cell[part], pa.int32()),
+                pa.array(is_home[part]), pa.array(is_guest[part]),
+            ], ["rep", "copies", "embedding", "cell", "is_home", "is_guest"])
 
 
 def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
@@ -94,7 +101,7 @@ def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _compare(group: pa.Table, threshold: float) -> pa.Table:
-    """Copies linked to each home vector of a block, and spanning links to the compared block."""
+    """Copies linked to each home vector and guest of a block, and spanning links between them."""
     home = group.filter(group["is_home"])
     placed = group.filter(pc.invert(group["is_home"]))
     out: dict[str, list] = {"rep": [], "found": [], "other": []}
@@ -103,9 +110,12 @@ def _compare(group: pa.Table, threshold: float) -> pa.Table:
         size = len(home["embedding"][0])
         cosines = _unit(home["embedding"].to_pylist(), size) @ _unit(placed["embedding"].to_pylist(), size).T
         near = (cosines >= threshold) & (left[:, None] != right[None])
-        found = near @ placed["copies"].to_numpy()
-        linked = np.flatnonzero(found)
-        out = {"rep": left[linked].tolist(), "found": found[linked].tolist(), "other": [None] * len(linked)}
+        guest = placed["is_guest"].to_numpy()
+        for reps, found in ((left, near @ placed["copies"].to_numpy()), (right, guest * (home["copies"].to_numpy() @ near))):
+            linked = np.flatnonzero(found)
+            out["rep"] += reps[linked].tolist()
+            out["found"] += found[linked].tolist()
+            out["other"] += [None] * len(linked)
         for row, column in spanning_links(near):
             out["rep"].append(left[row])
             out["found"].append(0)
@@ -114,7 +124,7 @@ def _compare(group: pa.Table, threshold: float) -> pa.Table:
                      "other": pa.array(out["other"], pa.int64())})
 
 
-def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int = PROBES) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links, group and representative of each vector; needs ``vec_id`` and ``embedding``."""
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -134,8 +144,8 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int =
     unit = _unit(drawn, length["n"])
     centroids = fit_cells(unit, min(len(unit), MAX_CELLS, max(1, round(math.sqrt(total) / 2))))
     placed = merged.mapInArrow(
-        lambda batches: _place(batches, centroids, threshold, probes),
-        "rep long, copies long, embedding array<double>, cell int, is_home boolean").checkpoint()
+        lambda batches: _place(batches, centroids, threshold),
+        "rep long, copies long, embedding array<double>, cell int, is_home boolean, is_guest boolean").checkpoint()
 
     sizes = placed.groupBy("cell").agg(
         F.ceil(F.count_if("is_home") / BLOCK).cast("int").alias("home_blocks"),
@@ -148,7 +158,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int =
         .unionByName(sized.where(~F.col("is_home")).withColumn("j", block(F.col("placed_blocks")))
                      .withColumn("i", every(F.col("home_blocks"))))
     )
-    found = blocks.select("cell", "i", "j", "rep", "copies", "embedding", "is_home").groupBy("cell", "i", "j").applyInArrow(
+    found = blocks.select("cell", "i", "j", "rep", "copies", "embedding", "is_home", "is_guest").groupBy("cell", "i", "j").applyInArrow(
         lambda group: _compare(group, threshold), "rep long, found long, other long").checkpoint()
     components = connected_components(
         found.where(F.col("other").isNotNull()).select(F.col("rep").alias("a"), F.col("other").alias("b")))
