@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_SITES = 10
+#: Low enough for passages whose copies stand mostly on one large site.
+MIN_SITES = 5
 #: Standard error of a sketch with 2^SKETCH_BITS slots is about 1.04 / 2^(SKETCH_BITS / 2), here 6.5 %.
 SKETCH_BITS = 8
 #: Estimates within this share of the threshold, over four standard errors, are recounted.

@@ -62,6 +62,13 @@ def test_lines_match_plain_count_of_sites(spark):
     assert lines.remove_boilerplate(documents(spark, [])).count() == 0
 
 
+def test_passages_mostly_on_one_site_are_removed(spark):
+    texts = [(i, f"own words {i}\nrepeated passage" + "\non four sites" * (i < 4)) for i in range(20)]
+    sources = {i: f"site{min(i, 5)}" for i in range(20)}
+    got = {r["doc_id"]: r["text"] for r in lines.remove_boilerplate(documents(spark, texts, sources)).collect()}
+    assert got == {i: text if i == 0 else text.replace("\nrepeated passage", "") for i, text in texts}
+
+
 def test_merge_of_front_coded_runs_sorts():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 12))) for _ in range(7)]
