@@ -19,6 +19,8 @@ a hundred thousand.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ from fxloom.sources.tables import new_run_folder
 TRIE_PHRASES = 1_000_000
 #: Bytes of text hashed at once.
 SLICE = 1 << 20
+#: Words in a stored row, and bytes that a reader takes at once.
+ROW_WORDS = 1 << 13
+ROW_GROUP = 1 << 24
 #: The bitmap of frequent words or pairs takes 8 MB.
 BITMAP_BITS = 26
 
@@ -86,37 +91,55 @@ def hash_words(text: bytes, salt: int) -> tuple[np.ndarray, list[tuple[bytes, in
     return np.concatenate(streams) if streams else np.zeros(0, np.uint64), found
 
 
-_WORDS = pa.list_(pa.struct([("word", pa.binary()), ("hash", pa.int64()), ("n", pa.int64())]))
+_WORD = {"word": pa.binary(), "hash": pa.int64(), "n": pa.int64()}
 
 
 def encode(docs: DataFrame) -> DataFrame:
     """Stored streams: ``lang``, ``stream`` (64-bit word hashes) and the ``words`` behind them."""
 
-    def batches_of(batches):
+    def row(lang, texts):
+        salt = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
+        stream, words = hash_words(b"\n".join(texts) + b"\n", salt)
+        values = [pa.array(v, t) for v, t in zip(zip(*words, strict=True), _WORD.values(), strict=True)]
+        listed = pa.StructArray.from_arrays(values or [pa.array([], t) for t in _WORD.values()], list(_WORD))
+        # Many short rows, because readers hold thousands of rows at once.
+        breaks = np.flatnonzero(stream == 0) + 1
+        cuts = np.unique(breaks[np.searchsorted(breaks, np.arange(ROW_WORDS, len(stream), ROW_WORDS))])
+        parts = [part.tobytes() for part in np.split(stream, cuts) if len(part)]
+        return pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(parts)), pa.array(parts, pa.binary()),
+            pa.ListArray.from_arrays([0] + [len(listed)] * len(parts), listed),
+        ], ["lang", "stream", "words"])
+
+    def rows(batches):
+        waiting: dict[str, list[bytes]] = {}
+        sizes = Counter()
         for batch in batches:
-            texts: dict[str, list[bytes]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-                texts.setdefault(lang, []).append(text.as_py().translate(_LETTERS))
-            for lang, group in texts.items():
-                salt = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
-                while group:
-                    size, n = 0, 0
-                    while n < len(group) and size < SLICE:
-                        size, n = size + len(group[n]), n + 1
-                    stream, words = hash_words(b"\n".join(group[:n]) + b"\n", salt)
-                    group = group[n:]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([lang]), pa.array([stream.tobytes()], pa.binary()),
-                        pa.array([[dict(zip(("word", "hash", "n"), w, strict=True)) for w in words]], _WORDS),
-                    ], ["lang", "stream", "words"])
+                text = text.as_py().translate(_LETTERS)
+                waiting.setdefault(lang, []).append(text)
+                sizes[lang] += len(text) + 1
+                if sizes[lang] >= SLICE:
+                    yield row(lang, waiting.pop(lang))
+                    del sizes[lang]
+        for lang, texts in waiting.items():
+            yield row(lang, texts)
 
     folder = f"{new_run_folder(docs.sparkSession, 'streams')}/streams"
     docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), utf8("text").alias("text")).mapInArrow(
-        batches_of, "lang string, stream binary, words array<struct<word binary, hash long, n long>>"
-    ).write.option("compression", "zstd").parquet(folder)
+        rows, "lang string, stream binary, words array<struct<word binary, hash long, n long>>"
+    ).write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
+def _joined(batches):
+    """Language and stream of up to 16 neighbouring rows that share a language; every row ends with a zero."""
+    for batch in batches:
+        rows = zip(batch["lang"].to_pylist(), range(len(batch)), strict=True)
+        for (lang, _), group in groupby(rows, key=lambda row: (row[0], row[1] // 16)):
+            yield lang, np.concatenate([np.frombuffer(batch["stream"][i].as_buffer(), np.uint64) for _, i in group])
+
+
 def _spots(a: np.ndarray, b: np.ndarray | None = None) -> np.ndarray:
     """The bit of each word ``a``, or of each pair ``a``, ``b``."""
     return (a if b is None else a ^ (b >> np.uint64(7))) & np.uint64((1 << BITMAP_BITS) - 1)
@@ -143,22 +166,20 @@ def _frequent(streams: DataFrame, bits: np.ndarray, size: int, min_count: int) -
     names = ["a", "b", "c"][:size]
 
     def places(batches):
-        for batch in batches:
-            for lang, raw in zip(batch["lang"].to_pylist(), batch["stream"], strict=True):
-                stream = np.frombuffer(raw.as_buffer(), np.uint64)
-                if size == 2:
-                    good = (stream != 0) & _in_bitmap(shared.value, _spots(stream))
-                else:
-                    good = (stream[:-1] != 0) & (stream[1:] != 0) & _in_bitmap(shared.value, _spots(stream[:-1], stream[1:]))
-                at = np.flatnonzero(good[:-1] & good[1:])
-                key = np.zeros(len(at), np.uint64)
-                for i in range(size):
-                    key = _mixed(key * _STEP + stream[at + i])
-                _, first, count = np.unique(key, return_index=True, return_counts=True)
-                at = at[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(at), pa.string()), *(pa.array(stream[at + i].view(np.int64)) for i in range(size)),
-                     pa.array(count.astype(np.int64))], ["lang", *names, "n"])
+        for lang, stream in _joined(batches):
+            if size == 2:
+                good = (stream != 0) & _in_bitmap(shared.value, _spots(stream))
+            else:
+                good = (stream[:-1] != 0) & (stream[1:] != 0) & _in_bitmap(shared.value, _spots(stream[:-1], stream[1:]))
+            at = np.flatnonzero(good[:-1] & good[1:])
+            key = np.zeros(len(at), np.uint64)
+            for i in range(size):
+                key = _mixed(key * _STEP + stream[at + i])
+            _, first, count = np.unique(key, return_index=True, return_counts=True)
+            at = at[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(at), pa.string()), *(pa.array(stream[at + i].view(np.int64)) for i in range(size)),
+                 pa.array(count.astype(np.int64))], ["lang", *names, "n"])
 
     schema = ", ".join(["lang string", *(f"{c} long" for c in names), "n long"])
     return streams.select("lang", "stream").mapInArrow(places, schema).groupBy("lang", *names).agg(
@@ -236,29 +257,29 @@ class Trie:
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of words, -1 for those that stand in no phrase."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        return np.where(self.words[at] == hashes, at, -1).astype(np.int32)
 
     def advance(self, states: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The states after one more word each; -1 where the trie holds no such phrase."""
-        states = np.where(numbers < 0, -1, states)
+        states = np.where(numbers < 0, np.int32(-1), states)
         for shift in (16, 8, 0):
             slots = self.base[states] + (numbers >> shift & 255)
-            states = np.where((states >= 0) & (self.check[slots] == states), slots, -1)
+            states = np.where((states >= 0) & (self.check[slots] == states), slots, np.int32(-1))
         return states
 
     def count(self, streams) -> np.ndarray:
         """How often each state is reached from any place of the streams."""
         total, reached, n = np.zeros(len(self.base), np.int64), [], 0
         for stream in streams:
-            numbers = np.append(self.numbers(stream), [-1, -1])
+            numbers = np.append(self.numbers(stream), np.full(2, -1, np.int32))
             at = np.flatnonzero(numbers >= 0)
-            states = np.zeros(len(at), np.int64)
+            states = np.zeros(len(at), np.int32)
             for step in range(3):
                 states = self.advance(states, numbers[at + step])
                 at, states = at[states >= 0], states[states >= 0]
                 reached.append(states)
                 n += len(states)
-            if n > len(total):
+            if n > len(total) // 2:
                 total += np.bincount(np.concatenate(reached), minlength=len(total))
                 reached, n = [], 0
         return total + np.bincount(np.concatenate(reached), minlength=len(total)) if reached else total
@@ -283,11 +304,11 @@ def _scored(streams: DataFrame, candidates: DataFrame, part: int, share: int) ->
     shared = sc.broadcast((trie.words, trie.base, trie.check))
 
     def count(batches):
-        total = Trie(*shared.value).count(np.frombuffer(raw.as_buffer(), np.uint64) for b in batches for raw in b["stream"])
+        total = Trie(*shared.value).count(stream for _, stream in _joined(batches))
         state = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(total[state])], ["state", "n"])
 
-    sums = streams.select("stream").mapInArrow(count, "state long, n long").groupBy("state").agg(F.sum("n").alias("n")).toArrow()
+    sums = streams.select("lang", "stream").mapInArrow(count, "state long, n long").groupBy("state").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(trie.base), np.int64)
     counts[sums["state"].to_numpy()] = sums["n"].to_numpy()
     totals = sc.broadcast(counts)
@@ -299,7 +320,7 @@ def _scored(streams: DataFrame, candidates: DataFrame, part: int, share: int) ->
             numbers = [trie.numbers(h) for h in hashes]
 
             def places(*words):
-                states = np.zeros(len(numbers[0]), np.int64)
+                states = np.zeros(len(numbers[0]), np.int32)
                 for w in words:
                     states = trie.advance(states, numbers[w])
                 return np.where(states >= 0, counts[states], 0).tolist()
