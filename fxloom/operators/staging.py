@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.functions.codes import DEFAULT_BASES, normalise_code, rate_key
-from fxloom.functions.numeric import is_positive_finite
+from fxloom.functions.numeric import exact_mean, is_positive_finite, sql_exact_mean
 
 STAGED_COLUMNS = ["rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at", "rate_key"]
 SERIES = ["base_currency", "target_currency"]
@@ -83,6 +83,27 @@ def rates_as_known_at(raw: DataFrame, known_at: dt.datetime) -> DataFrame:
     return current_versions(staged).select(*STAGED_COLUMNS)
 
 
+def month_end_restatements(raw: DataFrame, close_day: int = 6) -> DataFrame:
+    """Months whose average rate changed after they were reported.
+
+    A month is reported from the rows loaded before day ``close_day`` of the next month.  One aggregation
+    by key yields both states of a rate, as reported and as now known, so late copies and corrections
+    collapse before the shuffle; a second one by pair and month compares them.
+    """
+    close = F.date_add(F.add_months(F.trunc("rate_date", "month"), 1), close_day - 1).cast("timestamp_ntz")
+    version = F.struct("loaded_at", "exchange_rate")
+    states = staged_rates(raw).groupBy("rate_date", *SERIES).agg(
+        F.max(version)["exchange_rate"].alias("current"),
+        F.max(F.when(F.col("loaded_at") < close, version))["exchange_rate"].alias("reported"))
+    return (
+        states.groupBy(F.trunc("rate_date", "month").alias("rate_month"), *SERIES)
+        .agg(F.count("reported").alias("reported_days"), F.count("current").alias("current_days"),
+             F.count_if(F.col("reported") != F.col("current")).alias("changed_days"),
+             exact_mean(F.col("reported")).alias("reported_avg_rate"), exact_mean(F.col("current")).alias("current_avg_rate"))
+        .where((F.col("reported_days") > 0) & ((F.col("current_days") > F.col("reported_days")) | (F.col("changed_days") > 0)))
+    )
+
+
 def rate_revisions(raw: DataFrame) -> DataFrame:
     """Keys loaded with more than one distinct rate, with first and latest value."""
     staged = staged_rates(raw)
@@ -247,3 +268,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY rate_key ORDER BY loaded_at DESC
       FROM staged WHERE loaded_at <= TIMESTAMP '2024-01-01 00:00:00')
 WHERE rn = 1
 """
+
+MONTH_END_RESTATEMENTS_SQL = f"""
+WITH staged AS ({STAGED_RATES_SQL}),
+known AS (
+    SELECT *, CAST(date_trunc('month', rate_date) AS DATE) AS rate_month,
+           loaded_at < date_trunc('month', rate_date) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS in_time
+    FROM staged),
+latest AS (
+    SELECT rate_month, rate_date, base_currency, target_currency, exchange_rate FROM known
+    QUALIFY row_number() OVER (PARTITION BY rate_key ORDER BY loaded_at DESC, exchange_rate DESC) = 1),
+reported AS (
+    SELECT rate_date, base_currency, target_currency, exchange_rate AS reported_rate FROM known WHERE in_time
+    QUALIFY row_number() OVER (PARTITION BY rate_key ORDER BY loaded_at DESC, exchange_rate DESC) = 1)
+SELECT rate_month, base_currency, target_currency, count(reported_rate) AS reported_days, count(*) AS current_days,
+       count(*) FILTER (reported_rate <> exchange_rate) AS changed_days,
+       {sql_exact_mean("reported_rate")} AS reported_avg_rate, {sql_exact_mean("exchange_rate")} AS current_avg_rate
+FROM latest LEFT JOIN reported USING (rate_date, base_currency, target_currency)
+GROUP BY ALL
+HAVING count(reported_rate) > 0 AND (count(*) > count(reported_rate) OR count(*) FILTER (reported_rate <> exchange_rate) > 0)"""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxloom.operators import approx, dashboard, graph, marts, models, quality, series, staging
+from fxloom.operators import approx, business_days, dashboard, graph, marts, models, quality, series, staging
 from fxloom.sources import responses
 from fxloom.sources.tables import load_inputs
 
@@ -56,6 +56,21 @@ def late_rate_rows(spark: SparkSession, root: str, min_days: int = 3) -> DataFra
     return staging.late_rate_rows(_raw(spark, root), min_days)
 
 
+def month_end_restatements(spark: SparkSession, root: str, close_day: int = 6) -> DataFrame:
+    """Monthly averages that changed after their month was reported."""
+    return staging.month_end_restatements(_raw(spark, root), close_day)
+
+
+def pair_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Observed and missing business days of each pair in each month."""
+    return business_days.pair_coverage_by_month(staging.deduplicated_rates(_raw(spark, root)))
+
+
+def missing_rate_requests(spark: SparkSession, root: str, **configured: tuple[str, ...]) -> DataFrame:
+    """Range requests that would fetch every missing rate of the configured pairs."""
+    return business_days.missing_rate_requests(staging.deduplicated_rates(_raw(spark, root)), **configured)
+
+
 def load_audit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw row counts in total and per date."""
     return staging.load_audit_counts(_raw(spark, root))

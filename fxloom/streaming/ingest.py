@@ -88,6 +88,8 @@ def _extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructTy
 _LOG = _extend(schemas.RESPONSES, ("batch_id", T.LongType()))
 _CONTRIB = _extend(schemas.PAYLOAD_ROWS, ("requested_date", T.DateType()), ("request_kind", T.StringType()),
                    (_SENTINEL, T.BooleanType()))
+#: Which requested dates carry a payload date; NULL where a requested date carries none.
+_CARRIERS = "rate_date date, requested_date date"
 _ORIGINALS = _extend(schemas.RAW_RATES, (_SENTINEL, T.BooleanType()))
 
 
@@ -154,8 +156,10 @@ def incremental_ingest(spark: SparkSession, landing: str, table: str, state_fold
                        files_per_batch: int = 1) -> DataFrame:
     """Apply landed single-day responses to the raw table as a stream.
 
-    For every payload date a contributing request carries, the table holds
-    exactly the rows of the contributing requests carrying it; the table's
+    For every payload date that contributing requests carry, the table holds
+    one row per pair they offer, the latest landed: a weekend request repeats
+    Friday's rates.  An index from payload to requested dates (``carriers``)
+    tells which partitions of ``contrib`` to read for them.  The table's
     earlier rows of that date are kept aside once (``originals``) so a date
     that stops being carried gets them back.  Returns one row per carried date
     with the table's final row count.
@@ -166,12 +170,16 @@ def incremental_ingest(spark: SparkSession, landing: str, table: str, state_fold
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = _log_batch(state, batch.where(F.col("request_kind") == resp.DAY), batch_id)
         touched = state.stage(touched, "touched", batch_id)
-        before, _ = _update_contrib(state, touched, batch_id, day_only=True)
-        contrib = state.read("contrib", _CONTRIB).where(~F.col(_SENTINEL))
-        dates = state.stage(
-            before.select("rate_date").unionByName(
-                contrib.join(touched, "requested_date", "left_semi").select("rate_date")).distinct(),
-            "dates", batch_id)
+        before, after = _update_contrib(state, touched, batch_id, day_only=True)
+        dates = state.stage(before.select("rate_date").unionByName(after.select("rate_date")).distinct(), "dates", batch_id)
+        state.overwrite_partitions(
+            after.select("rate_date", "requested_date").distinct().unionByName(
+                touched.select(F.lit(None).cast("date").alias("rate_date"), "requested_date")),
+            "carriers", "requested_date")
+        carriers = state.read("carriers", _CARRIERS).join(dates, "rate_date", "left_semi")
+        # At most one value per calendar day, so that only those partitions are read.
+        requested = [r.requested_date for r in carriers.select("requested_date").distinct().collect()]
+        contrib = state.read("contrib", _CONTRIB).where(F.col("requested_date").isin(requested) & ~F.col(_SENTINEL))
         # Keep the table's rows of newly affected dates aside, once per date.
         originals = state.read("originals", _ORIGINALS)
         new_dates = dates.join(originals.select("rate_date").distinct(), "rate_date", "left_anti")
@@ -182,7 +190,7 @@ def incremental_ingest(spark: SparkSession, landing: str, table: str, state_fold
                                  F.lit(True).alias(_SENTINEL))
         state.overwrite_partitions(state.stage(kept.unionByName(marks), "originals_new", batch_id),
                                    "originals", "rate_date")
-        carried = contrib.join(dates, "rate_date", "left_semi").select(*schemas.RAW_COLUMNS)
+        carried = resp.latest_offer_per_key(contrib.join(dates, "rate_date", "left_semi")).select(*schemas.RAW_COLUMNS)
         carried_dates = carried.select("rate_date").distinct()
         restored = (state.read("originals", _ORIGINALS).where(~F.col(_SENTINEL))
                     .join(dates, "rate_date", "left_semi").join(carried_dates, "rate_date", "left_anti")
@@ -196,7 +204,7 @@ def incremental_ingest(spark: SparkSession, landing: str, table: str, state_fold
         raw_table._drop_dates(spark, table, emptied)
 
     _run(read_landing(spark, landing, files_per_batch), handle, state.path("_checkpoint"))
-    touched_dates = state.read("contrib", _CONTRIB).where(~F.col(_SENTINEL)).select("rate_date").distinct()
+    touched_dates = state.read("carriers", _CARRIERS).where(F.col("rate_date").isNotNull()).select("rate_date").distinct()
     return (raw_table.read_raw(spark, table).join(touched_dates, "rate_date", "left_semi")
             .groupBy("rate_date").agg(F.count(F.lit(1)).alias("rows")))
 

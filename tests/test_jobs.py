@@ -243,9 +243,11 @@ def test_incremental_ingest_does_not_depend_on_batching(spark, tmp_path):
         results.append((out, table_rows(spark, table)))
     assert results[0] == results[1]
     out, rows = results[0]
-    assert out == [(D(2024, 1, 5), 4)]
+    # The weekend request repeats Friday's date; the later landed offer of its pair stays.
+    assert out == [(D(2024, 1, 5), 3)]
     assert (D(2024, 1, 8), "EUR", "USD", 1.25, T0) in rows and (D(2024, 1, 9), "EUR", "USD", 1.26, T0) in rows
-    assert (D(2024, 1, 5), "EUR", "USD", 1.11, T1 + dt.timedelta(hours=1)) in rows
+    assert [r for r in rows if r[:3] == (D(2024, 1, 5), "EUR", "USD")] == [
+        (D(2024, 1, 5), "EUR", "USD", 1.2, T1 + dt.timedelta(hours=2))]
     assert not any(r[0] == D(2024, 1, 5) and r[1] == "XAF" for r in rows)
 
 
