@@ -62,6 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True)
     p.add_argument("--schemas", default="dev_marts,prod_marts,dev", help="schema search order")
 
+    p = jobs.add_parser("rebuild", help="rebuild raw table, marts and CSV files from the landed responses")
+    p.add_argument("--responses", required=True, help="landed responses (Parquet)")
+    p.add_argument("--lookup", required=True, help="currency lookup (Parquet)")
+    p.add_argument("--warehouse", required=True, help="folder whose tables and files are replaced")
+
     p = jobs.add_parser("ingest", help="apply newly landed day responses as a stream")
     p.add_argument("--landing", required=True, help="folder receiving response files")
     p.add_argument("--raw", required=True)
@@ -71,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     from fxloom.operators import quality
-    from fxloom.plans import loads, publish
+    from fxloom.plans import loads, publish, rebuild
     from fxloom.sources.tables import read_currency_meta, read_fx_rates, read_responses
     from fxloom.streaming import ingest
 
@@ -93,6 +98,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
         out = publish.load_currency_seed(spark, args.seed, args.lookup)
     elif args.job == "export":
         out = publish.export_marts(spark, args.warehouse, args.out, tuple(args.schemas.split(",")))
+    elif args.job == "rebuild":
+        out = rebuild.rebuild_warehouse(
+            spark, read_responses(spark, args.responses), read_currency_meta(spark, args.lookup), args.warehouse)
     else:
         out = ingest.incremental_ingest(spark, args.landing, args.raw, args.state)
     out.show(50, truncate=False)

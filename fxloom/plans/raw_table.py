@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fxloom.functions.codes import normalise_code
 from fxloom.sources import schemas
+from fxloom.sources.files import exists as table_exists
 from fxloom.sources.tables import read_fx_rates
 
 KEY = ["rate_date", "base_currency", "target_currency"]
@@ -30,17 +31,6 @@ class BatchRejected(ValueError):
     """A batch breaks a NOT NULL or key constraint of the raw table."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def create_raw_table(spark: SparkSession, path: str) -> None:
     """Create the empty raw table at ``path`` unless it exists."""
     if not table_exists(spark, path):

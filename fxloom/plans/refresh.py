@@ -60,6 +60,7 @@ def refresh_fact(spark: SparkSession, raw_path: str, marts_root: str, changed_da
     if first is None:
         return empty
 
+    marts_root = publish.current_version(spark, marts_root)
     stored = publish.read_mart(spark, marts_root, publish.FACT)
     changed_raw = raw_table.read_raw(spark, raw_path).join(changed_dates, "rate_date", "left_semi")
     affected = raw_table.stage(
