@@ -1,6 +1,6 @@
 """Approximate aggregates for monitoring at scale.
 
-HyperLogLog++ and the Greenwald-Khanna quantile summary are both mergeable,
+HyperLogLog++, the Greenwald-Khanna quantile summary and KLL sketches are all mergeable,
 so Spark combines them map-side and every group costs a fixed-size buffer
 however many rows it holds.
 """
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 PAIR_COUNT_RSD = 0.01
 # Quantile summary accuracy: rank error at most N / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Sketches of this size miss a rank by less than 0.5 % of the rows.
+REGION_SKETCH_SIZE = 800
 
 
 def approx_active_pairs(staged: DataFrame) -> DataFrame:
@@ -26,17 +28,20 @@ def approx_active_pairs(staged: DataFrame) -> DataFrame:
 
 
 def rate_quantiles_by_region(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Approximate median and 90th percentile of rates per base and target region."""
-    dim = dimension.select(F.col("currency_code").alias("target_currency"), "region")
-    q = F.percentile_approx("exchange_rate", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (
-        fact.select("base_currency", "target_currency", "exchange_rate")
-        .join(dim, "target_currency")
-        .groupBy("base_currency", "region")
-        .agg(F.count(F.lit(1)).alias("observations"), q.alias("_q"))
-        .select("base_currency", "region", "observations",
-                F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
-    )
+    """Approximate median and 90th percentile of rates per base and target region.
+
+    Every pair is summed up by one quantile sketch, in the partitioning that the fact's windows left.  Only these
+    sketches, not the fact, meet the regions and are merged.  The sketches choose what they keep at random,
+    so reruns may differ within the error bound.
+    """
+    pairs = fact.groupBy("base_currency", "target_currency").agg(
+        F.count("exchange_rate").alias("n"), F.kll_sketch_agg_double("exchange_rate", REGION_SKETCH_SIZE).alias("sketch"))
+    regions = dimension.select(F.col("currency_code").alias("target_currency"), "region")
+    merged = pairs.join(regions, "target_currency").groupBy("base_currency", "region").agg(
+        F.sum("n").alias("observations"), F.kll_merge_agg_double("sketch", REGION_SKETCH_SIZE).alias("sketch"))
+    return merged.select(
+        "base_currency", "region", "observations",
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for q, name in ((0.5, "p50"), (0.9, "p90"))])
 
 
 def move_quantiles_by_base(fact: DataFrame) -> DataFrame:

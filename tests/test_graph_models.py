@@ -100,6 +100,19 @@ def _rank_ok(values, got, q):
     return any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
 
 
+def test_region_quantiles_within_rank_error(spark, sf001):
+    fact, dimension = analytics.rate_fact(spark, sf001).cache(), analytics.currency_dimension(spark, sf001).cache()
+    regions, values = defaultdict(list), defaultdict(list)
+    for code, region in dimension.select("currency_code", "region").collect():
+        regions[code].append(region)
+    for base, target, rate in fact.select("base_currency", "target_currency", "exchange_rate").collect():
+        for region in regions[target]:
+            values[base, region].append(rate)
+    got = approx.rate_quantiles_by_region(fact, dimension).collect()
+    assert {(r.base_currency, r.region): r.observations for r in got} == {k: len(v) for k, v in values.items()}
+    assert all(_rank_ok(values[r.base_currency, r.region], r[name], q) for r in got for name, q in (("p50", 0.5), ("p90", 0.9)))
+
+
 def test_quantiles_within_rank_error(spark, sf001):
     fact = analytics._fact(spark, sf001)
     got = approx.move_quantiles_by_base(fact).collect()
