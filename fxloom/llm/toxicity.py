@@ -14,6 +14,9 @@ probability.
 The lexicon is broadcast.  A lexicon word holds at least the share ``MIN_SHARE`` of the
 toxic tokens, and a beginning the same share, so there are at most 2 / ``MIN_SHARE`` terms.
 
+At most about ``TRAINING_LABELS`` labelled documents, chosen by a hash of their ids, are learnt from.  Their ids and labels
+are small enough to broadcast, so texts are never shuffled, whatever the size of the corpus.
+
 Null and empty texts have no segments and get the probability of a text without
 evidence.  A document with several label rows counts as toxic if any says so; label
 rows without an id or a toxic value are ignored.  Without training labels of both
@@ -39,6 +42,7 @@ GAP = -0.25
 SIGNIFICANCE = 0.01
 THRESHOLD = 0.3
 MEMO_SIZE = 500_000
+TRAINING_LABELS = 200_000
 
 
 def _count_terms(batches):
@@ -188,6 +192,12 @@ def fit_curve(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _bounded(known: DataFrame, rows: int) -> DataFrame:
+    """Marked for broadcast: all rows of ``known``, or about ``rows`` of them if there are more."""
+    share = min(1.0, rows / max(1, known.count()))
+    return F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, holdout_parts: int = 4, holdout: int = 2) -> DataFrame:
     """Probability that each document is toxic, with its significant passages.
 
@@ -198,6 +208,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, holdout_parts: int = 4, h
         .where(fold("doc_id", holdout_parts) != holdout)
         .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
     )
+    known = _bounded(known, TRAINING_LABELS)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
     lexicon, decay = learn_lexicon(texts.join(known, "doc_id"))
     scanned = toxic_passages(docs, lexicon, decay).checkpoint()
