@@ -1,13 +1,17 @@
 """Mixture-controlled packing of documents into fixed token windows.
 
-Every source is a queue of tokens.  Deficit round-robin serves the queues: in each
-window a source earns its share of the window, gets the whole tokens it has earned,
+Every source that fills at least one token of a window is a queue of tokens; smaller sources share queues, so
+that together they keep their part of every window, however many there are.  Deficit round-robin serves the queues: in each
+window a queue earns its share of the window, gets the whole tokens it has earned,
 and carries the fraction over as a deficit.  Served tokens after k windows are
 therefore the difference of two rounded running shares, so any task can compute
 the tokens of any window without replaying the windows before it, and deficits
 carry across windows and partitions alike.  When a queue runs empty the others share
 its place; each such phase has its own shares.
 
+Most words of a text are common ones.  They are found in a sample, encoded once and broadcast; tasks encode only what
+else they meet.  The sample changes no result.
+
 Documents are tokenised once into a stored table that also numbers each document's
 place within its task and source.  The only other data exchanged are token totals
 per task and source.
@@ -21,6 +25,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,7 +40,10 @@ from fxloom.sources.tables import new_run_folder
 WINDOW_TOKENS = 4096
 END_OF_DOCUMENT = 2
 MEMO_SIZE = 300_000
-MAX_SOURCES = 10_000
+#: Tokens that a shared queue has in a window on average, so that hardly any has less than one.
+SHARED_TOKENS = 4
+COMMON_WORDS = 200_000
+SAMPLE_DOCUMENTS = 20_000
 #: ASCII punctuation between a letter or digit and the end of a word; apostrophes may belong to the word.
 PUNCTUATION = re.compile(rb"(?<=[0-9A-Za-z])[!-&(-/:-@\[-`{-~]+(?=\s|\Z)")
 
@@ -47,31 +55,65 @@ class WordIds(dict):
     behind it, so a document's ids are those of its pieces in a row.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, common: dict[bytes, bytes]):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        super().__init__(common)
+        self.tokenizer, self.common = Tokenizer.from_file(path), common
 
-    def encode(self, text: bytes) -> np.ndarray:
-        pieces = PUNCTUATION.sub(rb" \g<0>", text).split()
-        missing = [p for p in set(pieces) if p not in self]
+    def learn(self, pieces) -> None:
+        missing = [p for p in pieces if p not in self]
         if missing:
             found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
             self.update((p, struct.pack(f"<{len(e)}I", *e.ids)) for p, e in zip(missing, found, strict=True))
+
+    def encode(self, text: bytes) -> np.ndarray:
+        pieces = split_pieces(text)
+        self.learn(set(pieces))
         ids = b"".join(map(self.__getitem__, pieces))
-        if len(self) > MEMO_SIZE:
+        if len(self) > MEMO_SIZE + len(self.common):
             self.clear()
+            self.update(self.common)
         return np.frombuffer(ids, "<u4")
 
 
+def split_pieces(text: bytes) -> list[bytes]:
+    return PUNCTUATION.sub(rb" \g<0>", text).split()
+
+
+def common_words(docs: DataFrame, tokenizer_path: str) -> dict[bytes, bytes]:
+    """Ids of the most frequent words of a sample of documents."""
+    sample = docs.sample(fraction=min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())), seed=1)
+
+    def count(batches):
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(split_pieces(text.as_py()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
+    def encode(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        known = WordIds(tokenizer_path, {})
+        for batch in batches:
+            words = batch["word"].to_pylist()
+            known.learn(words)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array([known[w] for w in words], pa.binary())], ["word", "ids"])
+
+    counted = sample.select(utf8("text").alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Words that a task meets once or twice are no gain.
+    top = counted.where(F.col("n") > 2).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).repartition(32).mapInArrow(encode, "word binary, ids binary")
+    return {bytes(r["word"]): bytes(r["ids"]) for r in top.collect()}
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Token ids of each document and the tokens of its source before it in the same task."""
     spark = docs.sparkSession
+    common = spark.sparkContext.broadcast(common_words(docs, tokenizer_path))
 
     def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known, task, before = WordIds(tokenizer_path), TaskContext.get().partitionId(), {}
+        known, task, before = WordIds(tokenizer_path, common.value), TaskContext.get().partitionId(), {}
         for batch in batches:
             sources, ids, starts = batch["source"].to_pylist(), [], []
             for source, text in zip(sources, batch["text"].to_pylist(), strict=True):
@@ -102,52 +144,52 @@ def _widen(stored: bytes) -> np.ndarray:
 
 @dataclass
 class Phase:
-    """Consecutive windows that serve the same sources with the same shares."""
+    """Consecutive windows that serve the same queues with the same shares."""
 
     first_window: int
     size: int
-    served: dict[str | None, int]
-    edges: dict[str | None, tuple[int, int]]
+    served: dict[int, int]
+    edges: dict[int, tuple[int, int]]
     total: int
     windows: int = 0
 
     def _edge(self, weight: int, windows: int) -> int:
         return self.size * windows * weight // self.total
 
-    def taken(self, source: str | None, windows: int) -> int:
-        """Tokens of a source in the first ``windows`` windows of this phase."""
-        low, high = self.edges[source]
+    def taken(self, queue: int, windows: int) -> int:
+        """Tokens of a queue in the first ``windows`` windows of this phase."""
+        low, high = self.edges[queue]
         return self._edge(high, windows) - self._edge(low, windows)
 
-    def place(self, source: str | None, token: int) -> tuple[int, int, int]:
-        """Window and offset of a source's token, and how many of its tokens follow on there, itself included."""
-        low, high = self.edges[source]
-        token -= self.served[source]
+    def place(self, queue: int, token: int) -> tuple[int, int, int]:
+        """Window and offset of a queue's token, and how many of its tokens follow on there, itself included."""
+        low, high = self.edges[queue]
+        token -= self.served[queue]
         window = max(0, token * self.total // (self.size * (high - low)) - 1)
-        while self.taken(source, window + 1) <= token:
+        while self.taken(queue, window + 1) <= token:
             window += 1
         start = self._edge(low, window + 1) - self._edge(low, window)
-        return self.first_window + window, start + token - self.taken(source, window), self.taken(source, window + 1) - token
+        return self.first_window + window, start + token - self.taken(queue, window), self.taken(queue, window + 1) - token
 
 
 @dataclass
 class MixturePlan:
-    """Where each token of each source goes."""
+    """Where each token of each queue goes."""
 
     size: int
     phases: list[Phase] = field(default_factory=list)
     windows: int = 0
-    served: dict[str | None, int] = field(default_factory=dict)
-    tail: dict[str | None, int] = field(default_factory=dict)
+    served: dict[int, int] = field(default_factory=dict)
+    tail: dict[int, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, totals: dict[str | None, int], weights: dict[str | None, int], size: int = WINDOW_TOKENS) -> MixturePlan:
+    def of(cls, totals: dict[int, int], weights: dict[int, int], size: int = WINDOW_TOKENS) -> MixturePlan:
         """Phases until no queue fills its share of a window; what is left then fills windows queue by queue.
 
-        A source waits while its share of a window is less than one token.
+        A queue waits while its share of a window is less than one token.
         """
         plan = cls(size, served=dict.fromkeys(totals, 0))
-        waiting = sorted((s for s, n in totals.items() if n), key=lambda s: (s is None, s or ""))
+        waiting = sorted(s for s, n in totals.items() if n)
         while waiting:
             active = waiting
             while True:
@@ -161,7 +203,7 @@ class MixturePlan:
                 edges[s] = (running, running + weights[s])
                 running += weights[s]
             left = {s: totals[s] - plan.served[s] for s in active}
-            # Rounding hands a source at most one token more than its share.
+            # Rounding hands a queue at most one token more than its share.
             phase = Phase(plan.windows, size, dict(plan.served), edges, total,
                           min((left[s] - 1) * total // (size * weights[s]) for s in active))
             if phase.windows:
@@ -172,23 +214,23 @@ class MixturePlan:
             else:
                 waiting = [s for s in waiting if s not in left or (left[s] - 1) * total >= size * weights[s]]
         at = 0
-        for s in sorted(totals, key=lambda s: (s is None, s or "")):
+        for s in sorted(totals):
             plan.tail[s] = at
             at += totals[s] - plan.served[s]
         return plan
 
-    def pieces(self, source: str | None, first: int, length: int):
-        """(start, length, window, offset) of the pieces of a source's tokens from ``first`` on."""
+    def pieces(self, queue: int, first: int, length: int):
+        """(start, length, window, offset) of the pieces of a queue's tokens from ``first`` on."""
         start = 0
         for phase in self.phases:
-            end = phase.served.get(source, 0) + (phase.taken(source, phase.windows) if source in phase.edges else 0)
+            end = phase.served.get(queue, 0) + (phase.taken(queue, phase.windows) if queue in phase.edges else 0)
             while start < length and first + start < end:
-                window, offset, room = phase.place(source, first + start)
+                window, offset, room = phase.place(queue, first + start)
                 taken = min(room, length - start)
                 yield start, taken, window, offset
                 start += taken
         while start < length:
-            at = self.tail[source] + first + start - self.served[source]
+            at = self.tail[queue] + first + start - self.served[queue]
             taken = min(self.size - at % self.size, length - start)
             yield start, taken, self.windows + at // self.size, at % self.size
             start += taken
@@ -199,6 +241,22 @@ PIECE_SCHEMA = (
 )
 
 
+def in_queues(rows: DataFrame, sources: DataFrame, size: int) -> DataFrame:
+    """``rows`` (alias ``s``) with the ``queue`` of their source.
+
+    ``sources`` has one ``weight`` per source.  Those worth a token of a window have queues of their own, of
+    which there are at most ``size``; the others share some by hash.
+    """
+    total = sources.agg(F.sum("weight")).first()[0] or 0
+    large = sources.where(F.col("weight") * size >= total).select("source", "weight").orderBy("source").collect()
+    rest = total - sum(r["weight"] for r in large)
+    shared = max(1, rest * size // (SHARED_TOKENS * max(total, 1)))
+    own = rows.sparkSession.createDataFrame([(r["source"], i) for i, r in enumerate(large)], "source string, queue int").alias("o")
+    pool = F.pmod(F.xxhash64("s.source"), F.lit(shared)).cast("int") + len(large)
+    return rows.join(F.broadcast(own), F.col("s.source").eqNullSafe(F.col("o.source")), "left").select(
+        "s.*", F.coalesce("o.queue", pool).alias("queue"))
+
+
 def pack(tokenized: DataFrame, weights: dict[str | None, int] | None = None, size: int = WINDOW_TOKENS) -> DataFrame:
     """Pieces of all documents, placed so that every window holds the sources in the given proportions.
 
@@ -208,21 +266,29 @@ def pack(tokenized: DataFrame, weights: dict[str | None, int] | None = None, siz
     """
     spark = tokenized.sparkSession
     sums = tokenized.groupBy("task", "source").agg(F.sum("n_tokens").alias("n"))
-    before = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    folder = f"{new_run_folder(spark, 'queues')}/queues"
-    sums.select("task", "source", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")).write.parquet(folder)
-    queues = spark.read.parquet(folder)
-    totals = {r["source"]: r["n"] for r in queues.groupBy("source").agg(F.sum("n").alias("n")).limit(MAX_SOURCES + 1).collect()}
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mixture has at most {MAX_SOURCES} sources; group them first")
-    plan = MixturePlan.of(totals, weights or totals, size)
+    folder = new_run_folder(spark, "queues")
+    sums.groupBy("source").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/sources")
+    sources = spark.read.parquet(f"{folder}/sources")
+    if weights:
+        given = spark.createDataFrame(list(weights.items()), "source string, weight long").alias("w")
+        sources = sources.alias("s").join(given, F.col("s.source").eqNullSafe(F.col("w.source"))).select("s.*", "weight")
+    else:
+        sources = sources.withColumn("weight", F.col("n"))
+    before = Window.partitionBy("queue").orderBy("task", "source").rowsBetween(Window.unboundedPreceding, -1)
+    in_queues(sums.alias("s"), sources, size).select(
+        "task", "source", "queue", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")).write.parquet(f"{folder}/queues")
+    queues = spark.read.parquet(f"{folder}/queues")
+    # There are fewer queues than tokens in a window.
+    totals = dict(queues.groupBy("queue").agg(F.sum("n")).collect())
+    shares = dict(in_queues(sources.alias("s"), sources, size).groupBy("queue").agg(F.sum("weight")).collect())
+    plan = MixturePlan.of(totals, shares, size)
 
     def cut(batches):
         for batch in batches:
             columns = {name: [] for name in _PIECE_ARROW.names}
             for row in batch.to_pylist():
                 ids = _widen(row["ids"])
-                for start, length, window, offset in plan.pieces(row["source"], row["first"], row["n_tokens"]):
+                for start, length, window, offset in plan.pieces(row["queue"], row["first"], row["n_tokens"]):
                     values = (row["doc_id"], row["source"], start, length, row["n_tokens"], window, offset,
                               ids[start:start + length].tobytes())
                     for column, value in zip(columns.values(), values, strict=True):
@@ -232,7 +298,7 @@ def pack(tokenized: DataFrame, weights: dict[str | None, int] | None = None, siz
     t, q = tokenized.alias("t"), queues.alias("q")
     placed = t.join(q, F.col("t.task").eqNullSafe(F.col("q.task")) & F.col("t.source").eqNullSafe(F.col("q.source")))
     return placed.select(
-        "t.doc_id", "t.source", (F.col("t.before") + F.col("q.earlier")).alias("first"), "t.n_tokens", "t.ids"
+        "t.doc_id", "t.source", "q.queue", (F.col("t.before") + F.col("q.earlier")).alias("first"), "t.n_tokens", "t.ids"
     ).mapInArrow(cut, PIECE_SCHEMA)
 
 

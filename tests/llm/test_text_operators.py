@@ -326,6 +326,18 @@ def test_packing_round_trip(spark, vocabulary):
     assert packing.pack(packing.tokenize(documents(spark, []), path)).count() == 0
 
 
+def test_windows_keep_the_shares_of_many_sources(spark):
+    # Made-up token rows: one source holds half of all tokens, 20,000 small ones the rest.
+    rows = [(i, f"s{i}", i % 4, 0, 50) for i in range(20_000)] + [(30_000 + i, "large", i % 4, 250_000 * (i // 4), 250_000) for i in range(4)]
+    tokenized = spark.createDataFrame(rows, "doc_id long, source string, task int, before long, n_tokens long").withColumn(
+        "ids", packing.F.expr("cast(concat('\\u0002', repeat('ab', cast(n_tokens as int))) as binary)"))
+    pieces = packing.pack(tokenized).groupBy("sequence_id").agg(
+        packing.F.sum("length").alias("n"), packing.F.sum(packing.F.expr("if(source = 'large', length, 0)")).alias("large")).collect()
+    assert sum(p["n"] for p in pieces) == 2_000_000 and len(pieces) == -(-2_000_000 // 4096)
+    early = [p for p in pieces if p["sequence_id"] < 0.9 * len(pieces)]
+    assert all(p["n"] == 4096 and abs(p["large"] - 2048) <= 50 for p in early)
+
+
 def test_corpus_pipeline_keeps_clean_documents(spark, tmp_path, vocabulary, monkeypatch):
     import corpus_pipeline
 
