@@ -49,7 +49,7 @@ PUNCTUATION = re.compile(rb"(?<=[0-9A-Za-z])[!-&(-/:-@\[-`{-~]+(?=\s|\Z)")
 
 
 class WordIds(dict):
-    """Token ids, as little-endian bytes, of each word and of the punctuation behind it.
+    """Token ids, as little-endian bytes, of words with the punctuation behind them.
 
     The tokenizer never joins text across white space, nor a letter or digit with punctuation
     behind it, so a document's ids are those of its pieces in a row.
@@ -61,26 +61,24 @@ class WordIds(dict):
         super().__init__(common)
         self.tokenizer, self.common = Tokenizer.from_file(path), common
 
-    def learn(self, pieces) -> None:
-        missing = [p for p in pieces if p not in self]
+    def learn(self, words) -> None:
+        missing = {w: PUNCTUATION.sub(rb" \g<0>", w).split() for w in words if w not in self}
         if missing:
-            found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
-            self.update((p, struct.pack(f"<{len(e)}I", *e.ids)) for p, e in zip(missing, found, strict=True))
+            pieces = list({p for parts in missing.values() for p in parts if p not in self})
+            found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+            self.update((p, struct.pack(f"<{len(e)}I", *e.ids)) for p, e in zip(pieces, found, strict=True))
+            self.update((w, b"".join(map(self.__getitem__, parts))) for w, parts in missing.items() if len(parts) > 1)
 
     def encode(self, text: bytes) -> np.ndarray:
-        pieces = split_pieces(text)
-        self.learn(set(pieces))
-        ids = b"".join(map(self.__getitem__, pieces))
+        words = text.split()
+        self.learn(set(words))
+        ids = b"".join(map(self.__getitem__, words))
         if len(self) > MEMO_SIZE + len(self.common):
             self.clear()
             self.update(self.common)
         return np.frombuffer(ids, "<u4")
 
 
-def split_pieces(text: bytes) -> list[bytes]:
-    return PUNCTUATION.sub(rb" \g<0>", text).split()
-
-
 def common_words(docs: DataFrame, tokenizer_path: str) -> dict[bytes, bytes]:
     """Ids of the most frequent words of a sample of documents."""
     sample = docs.sample(fraction=min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())), seed=1)
@@ -89,7 +87,7 @@ def common_words(docs: DataFrame, tokenizer_path: str) -> dict[bytes, bytes]:
         found = Counter()
         for batch in batches:
             for text in batch["text"]:
-                found.update(split_pieces(text.as_py()))
+                found.update(text.as_py().split())
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     def encode(batches):
