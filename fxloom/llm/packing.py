@@ -45,7 +45,8 @@ SHARED_TOKENS = 4
 COMMON_WORDS = 200_000
 SAMPLE_DOCUMENTS = 20_000
 #: ASCII punctuation between a letter or digit and the end of a word; apostrophes may belong to the word.
-PUNCTUATION = re.compile(rb"(?<=[0-9A-Za-z])[!-&(-/:-@\[-`{-~]+(?=\s|\Z)")
+#: The look behind follows the first character, so that the search skips from one punctuation mark to the next.
+PUNCTUATION = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[0-9A-Za-z].)[!-&(-/:-@\[-`{-~]*(?=\s|\Z)", re.S)
 
 
 class WordIds(dict):
@@ -59,18 +60,23 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__(common)
-        self.tokenizer, self.common = Tokenizer.from_file(path), common
+        self.tokenizer, self.common, self.missed = Tokenizer.from_file(path), common, set()
+
+    def __missing__(self, piece: bytes) -> bytes:
+        self.missed.add(piece)
+        return b""
 
     def learn(self, pieces) -> None:
-        missing = [p for p in pieces if p not in self]
-        if missing:
-            found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
-            self.update((p, struct.pack(f"<{len(e)}I", *e.ids)) for p, e in zip(missing, found, strict=True))
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        self.update((p, struct.pack(f"<{len(e)}I", *e.ids)) for p, e in zip(pieces, found, strict=True))
 
     def encode(self, text: bytes) -> np.ndarray:
         pieces = split_pieces(text)
-        self.learn(set(pieces))
         ids = b"".join(map(self.__getitem__, pieces))
+        if self.missed:
+            self.learn(self.missed)
+            self.missed.clear()
+            ids = b"".join(map(self.__getitem__, pieces))
         if len(self) > MEMO_SIZE + len(self.common):
             self.clear()
             self.update(self.common)
