@@ -285,6 +285,16 @@ def test_main_text_of_pages(spark):
     assert result(got, "page_id", "url", "text") == want
 
 
+def test_template_text_without_telling_markup(spark):
+    # A made-up host: plain blocks only, so that nothing but the comparison can tell template from text.
+    page = "<div>Town Gazette</div><div>Since 1900</div><div>Story {0}</div><div>It happened {0} times, as people in the street told us.</div><div>Call us any day</div>"
+    rows = [(i, f"https://h.example/a/{i}", page.format(i)) for i in range(5)] + [(9, "https://other.example/", page.format(9))]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    texts = {r["page_id"]: r["text"] for r in got.collect()}
+    assert [texts[i] for i in range(5)] == [f"Story {i}\n\nIt happened {i} times, as people in the street told us." for i in range(5)]
+    assert texts[9].startswith("Town Gazette")
+
+
 @pytest.fixture(scope="module")
 def vocabulary(tmp_path_factory):
     """A folder with a word list in place of a real tokenizer."""
