@@ -1,8 +1,8 @@
 """Staging: validity filter, code normalisation, surrogate keys and deduplication.
 
 ``staged_rates`` is the cleaning projection every mart starts from.
-``deduplicated_rates`` keeps one current row per rate key through an
-aggregation combined map-side, so repeated copies never pile up in one task.
+``deduplicated_rates`` keeps one current row per rate key and leaves whole
+series in one task each, so that the series windows need no shuffle of their own.
 """
 
 from __future__ import annotations
@@ -53,17 +53,17 @@ def staging_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(staged: DataFrame) -> DataFrame:
+def current_versions(staged: DataFrame, *together: str) -> DataFrame:
     """One row per rate key: latest ``loaded_at``, then largest rate.
 
-    An aggregation by key, combined map-side: repeated copies and corrections
-    of a key collapse inside each task before anything is shuffled, so even a
-    key loaded millions of times costs one row per task in the shuffle.  The
-    series windows downstream then shuffle at most one row per key.
+    Rows are shuffled once, by the columns ``together`` (by default the pair), which must be part of the
+    key.  The aggregation by key and later steps by pair, or by whatever ``together`` names, run on that
+    partitioning.  Nothing is sorted before the shuffle, where a task holds as many rows as its input split.
     """
     latest = F.max(F.struct("loaded_at", "exchange_rate")).alias("_v")
     return (
-        staged.groupBy("rate_date", "base_currency", "target_currency").agg(latest)
+        staged.select("rate_date", *SERIES, "exchange_rate", "loaded_at").repartition(*(together or SERIES))
+        .groupBy(*SERIES, "rate_date").agg(latest)
         .select(
             "rate_date", "base_currency", "target_currency",
             F.col("_v.exchange_rate").alias("exchange_rate"), F.col("_v.loaded_at").alias("loaded_at"),
@@ -72,9 +72,9 @@ def current_versions(staged: DataFrame) -> DataFrame:
     )
 
 
-def deduplicated_rates(raw: DataFrame) -> DataFrame:
-    """The current staged rate of every rate key."""
-    return current_versions(staged_rates(raw)).select(*STAGED_COLUMNS)
+def deduplicated_rates(raw: DataFrame, *together: str) -> DataFrame:
+    """The current staged rate of every rate key, with rows of equal ``together`` (the pair) in one task."""
+    return current_versions(staged_rates(raw), *together).select(*STAGED_COLUMNS)
 
 
 def rates_as_known_at(raw: DataFrame, known_at: dt.datetime) -> DataFrame:

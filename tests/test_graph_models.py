@@ -111,6 +111,8 @@ def test_region_quantiles_within_rank_error(spark, sf001):
     got = approx.rate_quantiles_by_region(fact, dimension).collect()
     assert {(r.base_currency, r.region): r.observations for r in got} == {k: len(v) for k, v in values.items()}
     assert all(_rank_ok(values[r.base_currency, r.region], r[name], q) for r in got for name, q in (("p50", 0.5), ("p90", 0.9)))
+    fact.unpersist()
+    dimension.unpersist()
 
 
 def test_quantiles_within_rank_error(spark, sf001):
@@ -231,11 +233,11 @@ def test_forecast_ignores_rows_after_cutoff(spark):
 
 def test_fact_plan_shuffles_once_per_key_and_pair_without_python(spark, sf001):
     plan = analytics.rate_fact(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     summary = marts.monthly_summary(analytics._fact(spark, sf001))._jdf.queryExecution().executedPlan().toString()
-    assert summary.count("Exchange hashpartitioning") == 2
+    assert summary.count("Exchange hashpartitioning") == 1
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
