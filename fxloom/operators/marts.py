@@ -9,6 +9,9 @@ back to a sort-merge join otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +26,25 @@ MONTHLY_COLUMNS = [
 ]
 
 
-def _period_aggregates(range_name: str) -> list:
+def _distinct_days(day: str, last: int):
+    """Number of distinct ``rate_date`` in a period whose days ``day`` numbers up to ``last``.
+
+    Days are bits of a few integers, so a group's buffer has a fixed size and combines before a shuffle.
+    """
+    bit = F.expr(f"shiftleft(1L, {day}(rate_date) % 64)")
+    block = F.floor(F.expr(f"{day}(rate_date)") / 64)
+    words = [F.bit_count(F.coalesce(F.bit_or(F.when(block == i, bit)), F.lit(0).cast("long"))) for i in range(last // 64 + 1)]
+    return reduce(add, words).cast("long")
+
+
+def _period_aggregates(range_name: str, day: str, last: int) -> list:
     rate = F.col("exchange_rate")
     return [
         exact_mean(rate, 6).alias("avg_rate"),
         round_half_away(F.min(rate), 6).alias("min_rate"),
         round_half_away(F.max(rate), 6).alias("max_rate"),
         round_half_away(F.max(rate) - F.min(rate), 6).alias(range_name),
-        F.count_distinct("rate_date").alias("trading_days"),
+        _distinct_days(day, last).alias("trading_days"),
         exact_mean(F.col("daily_change_pct"), 4).alias("avg_daily_change_pct"),
     ]
 
@@ -38,13 +52,13 @@ def _period_aggregates(range_name: str) -> list:
 def monthly_summary(fact: DataFrame) -> DataFrame:
     """Average, extremes, range, trading days and mean daily move per pair and month."""
     keys = ["rate_month", "year_num", "month_num", "currency_pair", "base_currency", "target_currency"]
-    return fact.groupBy(*keys).agg(*_period_aggregates("monthly_range")).select(*MONTHLY_COLUMNS)
+    return fact.groupBy(*keys).agg(*_period_aggregates("monthly_range", "dayofmonth", 31)).select(*MONTHLY_COLUMNS)
 
 
 def annual_summary(fact: DataFrame) -> DataFrame:
     """The monthly summary's figures per pair and calendar year."""
     keys = ["rate_year", "year_num", "currency_pair", "base_currency", "target_currency"]
-    return fact.groupBy(*keys).agg(*_period_aggregates("yearly_range"))
+    return fact.groupBy(*keys).agg(*_period_aggregates("yearly_range", "dayofyear", 366))
 
 
 def monthly_change(monthly: DataFrame) -> DataFrame:

@@ -18,6 +18,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_period_summaries_count_days_in_buffers_of_fixed_size(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(366) if i % 3]
+    fact = series.rate_fact(spark.createDataFrame([(d, "EUR", "USD", 1.5, T0) for d in days], schemas.RAW_RATES))
+    twice = fact.unionByName(fact)
+    for summary in (marts.monthly_summary, marts.annual_summary):
+        assert "count(distinct" not in plan_of(summary(fact)) and "rate_date" not in plan_of(summary(fact)).split("keys=[")[1].split("]")[0]
+    assert [r.trading_days for r in marts.annual_summary(twice).collect()] == [len(days)]
+    assert {r.month_num: r.trading_days for r in marts.monthly_summary(twice).collect()} == {
+        m: sum(d.month == m for d in days) for m in range(1, 13)}
+
+
 def test_export_keeps_only_compressed_parts_beside_the_file(spark, tmp_path, monkeypatch):
     sizes, replace = [], files.replace_file
 
