@@ -206,12 +206,19 @@ def load_window_rows(rows: DataFrame, as_of: dt.date, days: int = 730) -> DataFr
 
 
 def batch_key_conflicts(rows: DataFrame) -> DataFrame:
-    """Keys offered more than once, with responses, distinct rates and extremes."""
+    """Keys offered more than once, with responses, distinct rates and extremes.
+
+    Offers are shuffled once, by key.  The first offer of each response is marked there, so that only one
+    distinct count is left, which works on the same partitioning; two would copy every offer three times.
+    """
+    key = ["rate_date", "base_currency", "target_currency"]
+    is_first = F.row_number().over(Window.partitionBy(*key, "response_id").orderBy("exchange_rate")) == 1
     return (
-        rows.groupBy("rate_date", "base_currency", "target_currency")
+        rows.select(*key, "exchange_rate", "response_id").repartition(*key).withColumn("_first", is_first)
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("offers"),
-            F.count_distinct("response_id").alias("responses"),
+            F.count_if(F.col("_first") & F.col("response_id").isNotNull()).alias("responses"),
             F.count_distinct("exchange_rate").alias("distinct_rates"),
             F.min("exchange_rate").alias("min_rate"),
             F.max("exchange_rate").alias("max_rate"),
@@ -223,8 +230,10 @@ def batch_key_conflicts(rows: DataFrame) -> DataFrame:
 def latest_offer_per_key(rows: DataFrame) -> DataFrame:
     """One offered row per key: the latest-landed response's (ties: larger id)."""
     best = F.max_by(F.struct("exchange_rate", "loaded_at", "response_id"), F.struct("loaded_at", "response_id"))
+    key = ["rate_date", "base_currency", "target_currency"]
+    # Shuffled first, so that no task sorts a whole input split to combine keys that seldom repeat in it.
     return (
-        rows.groupBy("rate_date", "base_currency", "target_currency")
+        rows.repartition(*key).groupBy(*key)
         .agg(best.alias("_b"))
         .select("rate_date", "base_currency", "target_currency",
                 "_b.exchange_rate", "_b.loaded_at", "_b.response_id")
