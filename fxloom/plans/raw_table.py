@@ -85,8 +85,8 @@ def absent_rows(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     Spark prunes the scan to those partitions.
     """
     dates = batch.select("rate_date").where(F.col("rate_date").isNotNull()).distinct()
-    stored = (normalised_keys(read_raw(spark, path).join(dates, "rate_date", "left_semi"))
-              .where(F.col("rate_date").isNotNull()).distinct())
+    # Repeated stored keys do not matter to an anti join, so no task has to hold the distinct ones.
+    stored = normalised_keys(read_raw(spark, path).join(dates, "rate_date", "left_semi")).where(F.col("rate_date").isNotNull())
     return batch.join(stored, KEY, "left_anti")
 
 

@@ -29,6 +29,30 @@ def test_period_summaries_count_days_in_buffers_of_fixed_size(spark):
         m: sum(d.month == m for d in days) for m in range(1, 13)}
 
 
+def test_key_conflicts_shuffle_every_offer_once(spark):
+    day = dt.date(2024, 1, 2)
+    rows = spark.createDataFrame(
+        [(day, "EUR", "USD", 1.0, 1), (day, "EUR", "USD", 1.0, 1), (day, "EUR", "USD", 2.0, 1), (day, "EUR", "USD", 2.0, 2),
+         (day, "EUR", "USD", None, None), (day, "EUR", "GBP", 3.0, 1)],
+        "rate_date date, base_currency string, target_currency string, exchange_rate double, response_id long")
+    found = responses.batch_key_conflicts(rows)
+    plan = plan_of(found)
+    assert [tuple(r)[2:] for r in found.collect()] == [("USD", 5, 2, 2, 1.0, 2.0)]
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_keys_in_the_table_are_not_gathered_to_find_absent_rows(spark, tmp_path):
+    row = (dt.date(2024, 1, 2), "EUR", "USD", 1.0, T0)
+    path = str(tmp_path / "raw")
+    raw_table.create_raw_table(spark, path)
+    raw_table._append(spark.createDataFrame([row, row], schemas.RAW_RATES), path)
+    batch = spark.createDataFrame([row, (row[0], "EUR", "GBP", 2.0, T0)], schemas.RAW_RATES)
+    absent = raw_table.absent_rows(spark, path, batch)
+    assert [r.target_currency for r in absent.collect()] == ["GBP"]
+    aggregates = [line for line in plan_of(absent).splitlines() if "Aggregate(key" in line]
+    assert not [line for line in aggregates if "base_currency" in line]
+
+
 def test_export_keeps_only_compressed_parts_beside_the_file(spark, tmp_path, monkeypatch):
     sizes, replace = [], files.replace_file
 
