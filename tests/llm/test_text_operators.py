@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fxloom.llm import contamination, licences, likelihood, lines, packing, pages, passages, shingles, toxicity
@@ -80,6 +81,19 @@ def test_merge_of_front_coded_runs_sorts():
     assert [n for _, _, n in merged][1:] == [passages.common(a, b) for a, b in zip(order, order[1:], strict=False)]
 
 
+def test_surroundings_of_a_frequent_leader_hold_all_strings_it_leads():
+    text = np.random.default_rng(3).bytes(2_000)
+    led, hashes = passages.window_leaders(text)
+    batch = pa.RecordBatch.from_pydict({"digest": [b"a", b"b"], "text": [text, b"." + text]})
+    rows = [r for out in passages._hot_places([batch], np.unique(hashes[led])) for r in out.to_pylist()]
+    for digest, whole in ((b"a", text), (b"b", b"." + text)):
+        own = [r for r in rows if r["digest"] == digest]
+        assert all(whole[r["start"]:].startswith(r["around"]) for r in own)
+        assert sum(len(r["around"]) - passages.LENGTH + 1 for r in own) == len(whole) - passages.LENGTH + 1
+    # Inside the shared part both texts have the same surroundings, which are compared once.
+    assert len({r["around"] for r in rows}) < len(rows)
+
+
 @pytest.mark.parametrize("hot_places", [passages.HOT_PLACES, 4, 1])
 def test_repeated_passages_match_brute_force(spark, tmp_path, monkeypatch, hot_places):
     monkeypatch.setattr(passages, "HOT_PLACES", hot_places)
