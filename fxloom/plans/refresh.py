@@ -82,15 +82,14 @@ def refresh_fact(spark: SparkSession, raw_path: str, marts_root: str, changed_da
     lower = since.agg(F.min("_from").alias("d")).first()["d"] or first
     lower = min(lower, first)
 
-    # Rows of one key depend only on rows of the same date, so reading the raw
-    # table from ``lower`` on (pruned by date partition) deduplicates correctly.
-    current = staging.deduplicated_rates(
-        raw_table.read_raw(spark, raw_path).where(F.col("rate_date") >= F.lit(lower)))
-    seeded = (
-        current.join(affected, PAIR, "left_semi").join(since, PAIR, "left")
-        .where(F.col("rate_date") >= F.coalesce(F.col("_from"), F.lit(first)))
-        .drop("_from")
+    # Rows of one key depend only on rows of the same date and pair, so the raw table is read from ``lower`` on
+    # (pruned by date partition) and cut to the affected series before its rows are shuffled.
+    series_start = affected.join(since, PAIR, "left").select(*PAIR, F.coalesce("_from", F.lit(first)).alias("_from"))
+    needed = (
+        staging.staged_rates(raw_table.read_raw(spark, raw_path).where(F.col("rate_date") >= F.lit(lower)))
+        .join(series_start, PAIR).where(F.col("rate_date") >= F.col("_from"))
     )
+    seeded = staging.current_versions(needed).select(*staging.STAGED_COLUMNS)
     recomputed = raw_table.stage(
         series.to_fact(seeded).where(F.col("rate_date") >= F.lit(first)), run, "recomputed")
     old = stored.join(affected, PAIR, "left_semi").where(F.col("rate_date") >= F.lit(first))
