@@ -9,13 +9,17 @@ per date, so a task holds at most the dates of the pairs hashed to it.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import isqrt
+from operator import add
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxloom.functions.codes import pair_label
-from fxloom.functions.numeric import exact, round_half_away, sql_round
+from fxloom.functions.numeric import billionths, rest_part, round_half_away, sql_round, total_as_double, whole_part
 from fxloom.operators.staging import DEDUP_CTE, SERIES, deduplicated_rates
 
 ENRICHED_COLUMNS = [
@@ -32,68 +36,79 @@ FACT_COLUMNS = [
     "daily_trend", "loaded_at",
 ]
 
-# Window frame counts hold at most this many digits when taken as decimals.
-_FRAME_COUNT = T.DecimalType(6, 0)
-# A running sum of exact rates: 21 integer digits, 9 decimals; differences of
-# two such sums stay within decimal(31, 9), so no digit is lost.
-RUNNING_SUM = T.DecimalType(30, 9)
-
 
 def series_order() -> Window:
     return Window.partitionBy(*SERIES).orderBy("rate_date")
 
 
 def _with_series_stats(current: DataFrame, short: int, long: int) -> DataFrame:
-    """Enriched columns plus the exact long-frame sum and count for the position label.
-
-    Frame sums are differences of one exact running sum, ``cum(i) - cum(i - k)``,
-    so each row costs O(1) instead of re-adding its whole frame; decimal
-    subtraction keeps them exact.  Frames with a rate that has no exact decimal
-    take a floating mean, and their long sum is NULL.  Extremes and floating
-    means use Spark's sliding frame.  All windows share one partitioning and
-    order: one shuffle, one sort.
+    """Enriched columns plus the rate's exact distance from its long-frame mean, times the frame's size.
+
+    No frame is added up again for each row.  Frame sums are differences of exact
+    running sums, ``cum(i) - cum(i - k)``; whole units and billionths are summed apart
+    as integers, which keeps them exact without decimal arithmetic.  Extremes are
+    taken over short blocks first and then over the blocks of a frame.  So are floating
+    sums, which serve frames with a rate that has no exact parts; their distance is NULL.
+    All windows share one partitioning and order: one shuffle, one sort.
     """
     w = series_order()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_long = w.rowsBetween(-(long - 1), Window.currentRow)
-    w_short = w.rowsBetween(-(short - 1), Window.currentRow)
-    rate = F.col("exchange_rate")
-    base = current.select(
-        "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at",
+    rate, units = F.col("exchange_rate"), F.col("_units")
+    columns = ["rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at"]
+    block = isqrt(long)
+    in_block = [rate] + [F.lag(rate, i).over(w) for i in range(1, block)]
+    base = current.select(*columns, billionths(rate).alias("_units")).select(
+        *columns, "_units",
         F.lag(rate, 1).over(w).alias("prev_day_rate"),
-        F.max(rate).over(w_long).alias("rolling_30d_max"),
-        F.min(rate).over(w_long).alias("rolling_30d_min"),
-        F.avg(rate).over(w_short).alias("_short_avg"),
-        F.avg(rate).over(w_long).alias("_long_avg"),
-        F.coalesce(F.sum(exact(rate)).over(running), F.lit(0)).cast(RUNNING_SUM).alias("_cum"),
-        F.count_if(exact(rate).isNull()).over(running).alias("_inexact"),
+        reduce(F.greatest, in_block).alias("_max"),
+        reduce(F.least, in_block).alias("_min"),
+        reduce(add, [F.coalesce(r, F.lit(0.0)) for r in in_block]).alias("_sum"),
+        F.sum(F.coalesce(whole_part(units), F.lit(0))).over(running).alias("_whole"),
+        F.sum(F.coalesce(rest_part(units), F.lit(0))).over(running).alias("_rest"),
+        F.count_if(units.isNull()).over(running).alias("_inexact"),
         F.row_number().over(w).alias("_n"),
     )
-    cum = F.col("_cum")
 
-    def frame_sum(k: int):
-        return cum - F.coalesce(F.lag(cum, k).over(w), F.lit(0).cast(RUNNING_SUM))
-
-    def frame_count(k: int):
-        return F.least(F.col("_n"), F.lit(k))
+    def over_frame(combine, column: str, k: int):
+        """The last ``k`` rates combined, from whole blocks and the single rates before them."""
+        blocks = [F.lag(column, i).over(w) if i else F.col(column) for i in range(0, k - block + 1, block)]
+        singles = [F.lag(rate, i).over(w) if i else rate for i in range(len(blocks) * block, k)]
+        return reduce(combine, blocks + singles)
+
+    def total(a, b):
+        return F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))
+
+    def frame(column: str, k: int):
+        return F.col(column) - F.lag(column, k, 0).over(w)
+
+    frames = (("_short", short), ("_long", long))
+    base = base.select(
+        *columns, "_units", "prev_day_rate",
+        over_frame(F.greatest, "_max", long).alias("rolling_30d_max"),
+        over_frame(F.least, "_min", long).alias("rolling_30d_min"),
+        *[F.least(F.col("_n"), F.lit(k)).alias(f"{name}_count") for name, k in frames],
+        *[over_frame(total, "_sum", k).alias(f"{name}_sum") for name, k in frames],
+        *[frame(column, k).alias(name + column) for name, k in frames for column in ("_whole", "_rest", "_inexact")],
+    )
 
-    def exact_sum(k: int):
-        before = F.coalesce(F.lag("_inexact", k).over(w), F.lit(0))
-        return F.when(F.col("_inexact") == before, frame_sum(k))
+    def mean(name: str):
+        exact_sum = total_as_double(F.col(f"{name}_whole"), F.col(f"{name}_rest"))
+        return F.when(F.col(f"{name}_inexact") == 0, exact_sum).otherwise(F.col(f"{name}_sum")) / F.col(f"{name}_count")
 
-    long_sum = exact_sum(long)
+    count = F.col("_long_count").cast("long")
+    whole = whole_part(units) * count - F.col("_long_whole")
+    rest = rest_part(units) * count - F.col("_long_rest")
     return base.select(
-        "rate_key", "rate_date", "base_currency", "target_currency", "exchange_rate", "loaded_at",
-        "prev_day_rate",
-        F.coalesce(exact_sum(short).cast("double") / frame_count(short), "_short_avg").alias("rolling_7d_avg"),
-        F.coalesce(long_sum.cast("double") / frame_count(long), "_long_avg").alias("rolling_30d_avg"),
+        *columns, "prev_day_rate",
+        mean("_short").alias("rolling_7d_avg"),
+        mean("_long").alias("rolling_30d_avg"),
         "rolling_30d_max", "rolling_30d_min",
         F.trunc("rate_date", "month").alias("rate_month"),
         F.trunc("rate_date", "year").alias("rate_year"),
         F.year("rate_date").cast("long").alias("year_num"),
         F.month("rate_date").cast("long").alias("month_num"),
-        long_sum.alias("_long_sum"),
-        frame_count(long).alias("_long_count"),
+        # The sign is exact: a sum of billionths outweighs whole units only where both are small.
+        F.when(F.col("_long_inexact") == 0, whole.cast("double") * F.lit(1e9) + rest).alias("_distance"),
     )
 
 
@@ -110,11 +125,8 @@ def to_fact(current: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
     """The published rate fact over current (deduplicated) rates."""
     s = _with_series_stats(current, short, long)
     rate, prev = F.col("exchange_rate"), F.col("prev_day_rate")
-    # Position against the exact frame mean: compare rate * count with the sum.
-    scaled_rate = exact(rate) * F.col("_long_count").cast(_FRAME_COUNT)
     is_flat = F.col("rolling_30d_max") == F.col("rolling_30d_min")
-    distance = F.coalesce((scaled_rate - F.col("_long_sum")).cast("double"),
-                          F.when(is_flat, 0.0).otherwise(rate - F.col("rolling_30d_avg")))
+    distance = F.coalesce("_distance", F.when(is_flat, 0.0).otherwise(rate - F.col("rolling_30d_avg")))
     position = (
         F.when(distance > 0, "above_average")
         .when(distance < 0, "below_average")

@@ -40,3 +40,21 @@ def test_only_valid_bodies_count(spark, body, outcome):
            "requested_targets": ["USD", "JPY"], "status": 200, "body": body, "loaded_at": LOADED}
     landed = spark.createDataFrame([tuple(row.get(f.name) for f in schemas.RESPONSES)], schemas.RESPONSES)
     assert [r.outcome for r in responses.latest_responses(landed).collect()] == [outcome]
+
+
+@pytest.mark.parametrize("short, long", [(7, 30), (1, 1), (2, 3), (4, 17)])
+def test_frames_match_plain_means_and_extremes(spark, short, long):
+    rates = [round(1.7 ** (i % 23) + i / 7, 6) for i in range(70)]
+    rates[40], rates[41] = 0.1234567890123, 987_654_321.5
+    current = spark.createDataFrame(
+        [("k", dt.date(2024, 1, 1) + dt.timedelta(days=i), "EUR", "XXX", r, LOADED) for i, r in enumerate(rates)],
+        "rate_key string, rate_date date, base_currency string, target_currency string, exchange_rate double, loaded_at timestamp_ntz")
+    found = series.enrich(current, short, long)
+    for i, row in enumerate(found.orderBy("rate_date").collect()):
+        last = rates[max(0, i - long + 1):i + 1]
+        assert (row.rolling_30d_max, row.rolling_30d_min) == (max(last), min(last))
+        assert row.rolling_30d_avg == pytest.approx(sum(last) / len(last), rel=1e-13)
+        last = rates[max(0, i - short + 1):i + 1]
+        assert row.rolling_7d_avg == pytest.approx(sum(last) / len(last), rel=1e-13)
+    # A frame that slides is added up again for every row.
+    assert f"RowFrame, -{long - 1}, currentrow" not in found._jdf.queryExecution().executedPlan().toString().replace("$", "")
