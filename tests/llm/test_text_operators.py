@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -276,6 +277,46 @@ def test_context_tree_gives_distributions():
     assert (10.0 ** tree.costs.astype(float)).sum(1) == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_contexts_have_estimates_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(likelihood, "COST_SLICE", 40)
+    monkeypatch.setattr(likelihood, "SUBTREE_CHUNK", 10)
+    tokens = {b"the": 3_000_000, b"weather": 5, b"feathers": 2, b"leather": 0, b"heathen": 1, b"\n": 90, "é".encode(): 3, b"zq": 0}
+
+    def contexts(token):
+        for i, byte in enumerate(token + b" "):
+            longest = (b" " + token)[:i + 1][-likelihood.DEPTH:]
+            for bit in range(8):
+                yield [(longest[len(longest) - d:], (256 + byte) >> (8 - bit)) for d in range(len(longest) + 1)], byte >> (7 - bit) & 1
+
+    counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for token, n in tokens.items():
+        for path, bit in contexts(token):
+            for node in path:
+                counts[node][bit] += n
+            for node, child in zip(path, path[1:]):
+                children[node].add(child)
+
+    def own(node):
+        a, b = counts[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(node):
+        return float(np.logaddexp(own(node), sum(map(weighted, children[node]))) - math.log(2)) if children[node] else own(node)
+
+    def cost(path, bit):
+        probability, left = 0.0, 1.0
+        for node in path:
+            stop = math.exp(own(node) - math.log(2) - weighted(node)) if children[node] else 1.0
+            probability += left * stop * (counts[node][bit] + 0.5) / (sum(counts[node]) + 1)
+            left *= 1 - stop
+        return math.log10(probability)
+
+    rows = spark.createDataFrame([(bytearray(t), n) for t, n in tokens.items()], "token binary, train long")
+    got = {bytes(r["token"]): r["score"] for r in likelihood.score_tokens(rows, str(tmp_path)).collect()}
+    assert got == {t: pytest.approx(sum(cost(*x) for x in contexts(t)), rel=1e-4) for t in tokens}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(100):
